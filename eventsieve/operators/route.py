@@ -96,19 +96,18 @@ def route_to_sinks(
 
     Invalid messages go to 'failure' with their text unchanged; valid events
     whose code matches go to 'output' as compact JSON; other valid events are
-    dropped. The choice is made inside a generator that yields zero or one
-    row, so there is no separate filter for the optimizer to duplicate the
-    validation into. With topics given, ``sink_topic`` names the target.
+    dropped. The choice is made inside a generator that yields one row, or
+    none for a NULL array, so there is no separate filter for the optimizer
+    to copy the validation into, and dropped events are never serialized.
+    With topics given, ``sink_topic`` names the target.
     """
     match = F.coalesce(matches_code(F.col("event.errorCode"), code), F.lit(False))
     failed = F.col("reason").isNotNull()
-    sink = F.when(failed, F.lit("failure")).when(match, F.lit("output"))
+    sink = F.when(failed, F.lit("failure")).otherwise(F.lit("output"))
     value = F.when(failed, F.col("value")).otherwise(event_json(contract, F.col("event")))
     fields = [F.col(c).alias(c) for c in keep] + [sink.alias("sink"), value.alias("routed_value")]
     if output_topic is not None:
         fields.append(F.when(failed, F.lit(failure_topic)).otherwise(F.lit(output_topic)).alias("sink_topic"))
-    routed = F.when(sink.isNotNull(), F.array(F.struct(*fields))).otherwise(
-        F.array_repeat(F.struct(*fields), 0)
-    )
+    routed = F.when(failed | match, F.array(F.struct(*fields)))
     out = classified.select(F.inline(routed))
     return out.withColumnRenamed("routed_value", "value")
