@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from eventsieve.functions.contract import analyse_documents, load_contract
 from eventsieve.operators.launch import check_launches
+from eventsieve.operators.monitoring import code_spellings as spellings_of, consumer_lag as lag_of
 from eventsieve.operators.offsets import partition_offsets, resume_points
 from eventsieve.operators.reports import (
     dead_letters_by_producer as producer_report,
@@ -293,6 +294,21 @@ def invalid_utf8_records(spark: SparkSession, base_dir: str) -> DataFrame:
     return classify(bad, contract).select("topic", "partition", "offset", "bad_key", "bad_value", "reason")
 
 
+def consumer_lag(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far each run's latest commit is behind the end of each partition."""
+    prepare_session(spark)
+    commits = spark.read.parquet(table_path(base_dir, "committed_offsets"))
+    records = read_records(spark, _records(spark, base_dir))
+    return lag_of(records, commits)
+
+
+def code_spellings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each spelling of each error code among valid events of the input topic."""
+    classified, _ = _messages(spark, base_dir)
+    valid = classified.where(F.col("reason").isNull()).select(F.col("event.errorCode").alias("errorCode"))
+    return spellings_of(valid)
+
+
 # --- streaming --------------------------------------------------------------
 
 
@@ -343,5 +359,6 @@ __all__ = [
     "sink_dead_letter", "error_routing_job", "error_routing_open_contract", "resume_from_checkpoint",
     "checkpoint_offsets", "multi_launch_routing", "route_counts", "window_match_counts",
     "dead_letters_by_producer", "dead_letter_sample", "invalid_utf8_records", "error_routing_stream",
-    "replay_from_earliest", "route_counts_stream", "tap_stream", "read_sinks",
+    "replay_from_earliest", "route_counts_stream", "tap_stream", "read_sinks", "consumer_lag",
+    "code_spellings",
 ]
