@@ -79,14 +79,26 @@ def check_launches(launches: DataFrame, args_col: str = "args") -> DataFrame:
     return out
 
 
+# Command lines already checked in this process.
+_CHECKED: dict[tuple[str, ...], LaunchOptions | str] = {}
+
+
 def parse_launch(spark: SparkSession, args: list[str]) -> LaunchOptions:
     """Check one command line at the entry point; raise :class:`LaunchError`
-    if the job must not start. Uses the same rules as :func:`check_launches`."""
-    one = spark.createDataFrame([(list(args),)], "args array<string>")
-    row = check_launches(one).first()
-    if not row["accepted"]:
-        raise LaunchError(f"job not started: {row['reason']}")
-    return LaunchOptions(*(row[c] for c in REQUIRED_OPTIONS.values()))
+    if the job must not start. Uses the same rules as :func:`check_launches`,
+    run over a one-row DataFrame."""
+    key = tuple(args)
+    if key not in _CHECKED:
+        one = spark.createDataFrame([(list(args),)], "args array<string>")
+        row = check_launches(one).first()
+        if row["accepted"]:
+            _CHECKED[key] = LaunchOptions(*(row[c] for c in REQUIRED_OPTIONS.values()))
+        else:
+            _CHECKED[key] = row["reason"]
+    verdict = _CHECKED[key]
+    if isinstance(verdict, str):
+        raise LaunchError(f"job not started: {verdict}")
+    return verdict
 
 
 # Expected verdict on each recorded start, as DuckDB SQL over the view

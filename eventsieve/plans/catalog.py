@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventsieve.functions.contract import analyse_documents, load_contract
-from eventsieve.operators.launch import check_launches
+from eventsieve.operators.launch import check_launches, parse_launch
 from eventsieve.operators.monitoring import code_spellings as spellings_of, consumer_lag as lag_of
 from eventsieve.operators.offsets import partition_offsets, resume_points
 from eventsieve.operators.reports import (
@@ -58,14 +58,26 @@ from eventsieve.streaming.job import (
     tap_counts,
 )
 
-# The standard start of the job, as launched with
-# --errorCode=e503 --inputTopic=err-events --outputTopic=err-503 --failureTopic=err-dead
+# The command line of the standard start of the job.
+STANDARD_ARGS = (
+    "--errorCode=e503",
+    "--inputTopic=err-events",
+    "--outputTopic=err-503",
+    "--failureTopic=err-dead",
+)
+# Its options, for the reports that only need the code and the topics.
 STANDARD = JobOptions(
     error_code="e503",
     input_topic="err-events",
     output_topic="err-503",
     failure_topic="err-dead",
 )
+
+
+def standard_options(spark: SparkSession, **kw) -> JobOptions:
+    """The standard start's options, checked the way a real launch is
+    checked: at the entry point, before any data is read."""
+    return JobOptions.from_launch(parse_launch(spark, list(STANDARD_ARGS)), **kw)
 # The run whose committed offsets a restart resumes from.
 RESUMED_RUN_ID = 7000000001
 # Dead letters drawn for inspection.
@@ -204,27 +216,25 @@ def assign_tumbling_window(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def sink_output(spark: SparkSession, base_dir: str) -> DataFrame:
     """Records published to the output topic: no key, JSON value bytes."""
-    routed = run_error_routing(spark, _records(spark, base_dir), STANDARD)
+    routed = run_error_routing(spark, _records(spark, base_dir), standard_options(spark))
     return as_topic_records(routed.where(F.col("sink") == "output"))
 
 
 def sink_dead_letter(spark: SparkSession, base_dir: str) -> DataFrame:
     """Records published to the failure topic: no key, original text bytes."""
-    routed = run_error_routing(spark, _records(spark, base_dir), STANDARD)
+    routed = run_error_routing(spark, _records(spark, base_dir), standard_options(spark))
     return as_topic_records(routed.where(F.col("sink") == "failure"))
 
 
 def error_routing_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """The whole job in one pass: dead letters and published matches."""
-    return run_error_routing(spark, _records(spark, base_dir), STANDARD).select(*ROUTED)
+    options = standard_options(spark)
+    return run_error_routing(spark, _records(spark, base_dir), options).select(*ROUTED)
 
 
 def error_routing_open_contract(spark: SparkSession, base_dir: str) -> DataFrame:
     """The job with unknown members allowed, as the plain schema allows them."""
-    options = JobOptions(
-        STANDARD.error_code, STANDARD.input_topic, STANDARD.output_topic, STANDARD.failure_topic,
-        allow_unknown=True,
-    )
+    options = standard_options(spark, allow_unknown=True)
     return run_error_routing(spark, _records(spark, base_dir), options).select(*ROUTED)
 
 
@@ -232,8 +242,9 @@ def resume_from_checkpoint(spark: SparkSession, base_dir: str) -> DataFrame:
     """The job restarted from a run's latest committed offsets."""
     prepare_session(spark)
     commits = spark.read.parquet(table_path(base_dir, "committed_offsets"))
-    starts = resume_points(commits, RESUMED_RUN_ID, STANDARD.input_topic)
-    return run_resumed_routing(spark, _records(spark, base_dir), starts, STANDARD).select(*ROUTED)
+    options = standard_options(spark)
+    starts = resume_points(commits, RESUMED_RUN_ID, options.input_topic)
+    return run_resumed_routing(spark, _records(spark, base_dir), starts, options).select(*ROUTED)
 
 
 def checkpoint_offsets(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -322,7 +333,7 @@ def error_routing_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """The job as a checkpointed stream; returns what both sinks hold."""
     prepare_session(spark)
     paths = StreamPaths.fresh(spark, "error-routing")
-    return run_routing_stream(_stream_source(spark, base_dir), STANDARD, paths)
+    return run_routing_stream(_stream_source(spark, base_dir), standard_options(spark), paths)
 
 
 def replay_from_earliest(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -330,7 +341,7 @@ def replay_from_earliest(spark: SparkSession, base_dir: str) -> DataFrame:
     from its earliest offset."""
     prepare_session(spark)
     paths = StreamPaths.fresh(spark, "replay")
-    return run_routing_stream(_stream_source(spark, base_dir), STANDARD, paths)
+    return run_routing_stream(_stream_source(spark, base_dir), standard_options(spark), paths)
 
 
 def route_counts_stream(spark: SparkSession, base_dir: str) -> DataFrame:

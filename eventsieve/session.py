@@ -8,7 +8,6 @@ member name; the last occurrence must count, which the parser only does when
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -42,16 +41,20 @@ def state_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and file sinks.
 
     On a cluster this is the folder named by ``spark.checkpoint.dir``, which
-    every executor can reach. Only when it is unset (a laptop or a test) do we
-    make a private temporary folder and record it in the session, so later
-    jobs of the same session share it.
+    every executor can reach; a cluster without it is an error, because a
+    machine-local folder would be lost with its machine. Only a local-mode
+    session (a laptop or a test) gets a private temporary folder when the
+    setting is unset; it is recorded in the session so later jobs share it.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
         root = tempfile.mkdtemp(prefix="eventsieve-")
         spark.conf.set("spark.checkpoint.dir", root)
+    if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
@@ -59,12 +62,3 @@ def state_root(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder under :func:`state_root` for one run."""
     return f"{state_root(spark)}/{purpose}-{uuid.uuid4().hex}"
-
-
-def local_path(path: str) -> str | None:
-    """The local file-system path behind ``path``, or None for remote stores."""
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
-        return None
-    return path if os.path.isabs(path) else os.path.abspath(path)
