@@ -15,6 +15,12 @@ from eventsieve.functions.casefold import folded
 # shuffled instead of broadcast.
 MAX_BROADCAST_COMMITS = 1_000_000
 
+# Offsets per block when looking for late records: the largest group one
+# task sorts, however large a partition grows.
+LATE_BLOCK_OFFSETS = 1 << 16
+# Above this many blocks the per-block maxima are joined by a shuffle.
+MAX_BROADCAST_BLOCKS = 2_000_000
+
 
 def latest_commits(commits: DataFrame) -> DataFrame:
     """Each run's latest commit per (topic, partition): greatest
@@ -80,3 +86,72 @@ def code_spellings(events: DataFrame, code_col: str = "errorCode") -> DataFrame:
         F.count(F.lit(1)).over(by_key).alias("spellings"),
         F.sum("events").over(by_key).alias("key_events"),
     )
+
+
+def late_records(
+    records: DataFrame,
+    min_late_seconds: float = 60.0,
+    block_offsets: int = LATE_BLOCK_OFFSETS,
+) -> DataFrame:
+    """Records whose record time is older than the latest record time of an
+    earlier offset in the same partition, by more than ``min_late_seconds``.
+
+    One row per distinct record (copies count once): topic, partition,
+    offset, record_time, latest_before (the newest earlier record time) and
+    late_seconds.
+
+    A running maximum over a whole partition would sort a hot partition in
+    one task. Instead offsets are cut into blocks of ``block_offsets``: the
+    newest time of every earlier block comes from a small table of per-block
+    maxima (one row per block, checked before it is broadcast), and only the
+    offsets inside a block are ordered together. No task ever holds more
+    than one block.
+    """
+    size = F.lit(block_offsets).cast("bigint")
+    rows = records.select(
+        "topic",
+        "partition",
+        "offset",
+        F.col("timestamp").alias("record_time"),
+        ((F.col("offset") - F.pmod(F.col("offset"), size)) / size).cast("bigint").alias("_block"),
+    )
+    block_max = rows.groupBy("topic", "partition", "_block").agg(F.max("record_time").alias("_block_max"))
+    earlier_blocks = Window.partitionBy("topic", "partition").orderBy("_block").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    before_block = block_max.select(
+        F.col("topic").alias("_b_topic"),
+        F.col("partition").alias("_b_partition"),
+        F.col("_block").alias("_b_block"),
+        F.max("_block_max").over(earlier_blocks).alias("_before_block"),
+    )
+    if before_block.count() <= MAX_BROADCAST_BLOCKS:
+        before_block = F.broadcast(before_block)
+
+    in_block = Window.partitionBy("topic", "partition", "_block").orderBy("offset")
+    earlier_in_block = in_block.rangeBetween(Window.unboundedPreceding, -1)
+    rows = rows.select(
+        "*",
+        F.max("record_time").over(earlier_in_block).alias("_before_in_block"),
+        F.lag("offset").over(in_block).alias("_previous_offset"),
+    ).where(F.col("_previous_offset").isNull() | (F.col("_previous_offset") != F.col("offset")))
+
+    cond = (
+        (F.col("topic") == F.col("_b_topic"))
+        & (F.col("partition") == F.col("_b_partition"))
+        & (F.col("_block") == F.col("_b_block"))
+    )
+    latest_before = F.greatest("_before_block", "_before_in_block")
+    late = (F.unix_micros(latest_before) - F.unix_micros("record_time")) / 1e6
+    return (
+        rows.join(before_block, cond, "left")
+        .select(
+            "topic",
+            "partition",
+            "offset",
+            "record_time",
+            latest_before.alias("latest_before"),
+            late.alias("late_seconds"),
+        )
+        .where(F.col("late_seconds") > F.lit(min_late_seconds))
+    )

@@ -8,6 +8,8 @@ partitions.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -68,6 +70,33 @@ def from_resume_points(records: DataFrame, starts: DataFrame) -> DataFrame:
     return joined.where(keep).drop("_rp_topic", "_rp_partition", "start_offset")
 
 
+def offsets_to_commit(records_read: DataFrame, run_id: int) -> DataFrame:
+    """Commits a run writes after draining ``records_read``: one row per
+    partition read, in the columns of the commit table.
+
+    ``commit_id`` is left NULL for the commit store to assign.
+    """
+    return partition_offsets(records_read).select(
+        F.lit(None).cast("bigint").alias("commit_id"),
+        F.lit(run_id).cast("bigint").alias("run_id"),
+        "topic",
+        "partition",
+        "next_offset",
+        F.current_timestamp().alias("committed_at"),
+    )
+
+
+def kafka_starting_offsets(starts: DataFrame, topic: str) -> str:
+    """``startingOffsets`` JSON that makes a Kafka source start each
+    partition at its resume point; partitions without a commit start at the
+    earliest offset (-2). ``starts`` has one row per partition, so it is
+    small by construction; its size is checked before it is collected."""
+    if starts.count() > MAX_BROADCAST_PARTITIONS:
+        raise ValueError("too many partitions to resume through startingOffsets")
+    per_partition = {str(r["partition"]): int(r["start_offset"]) for r in starts.collect()}
+    return json.dumps({topic: per_partition})
+
+
 # Expected offsets after draining the error topic, as DuckDB SQL over the
 # dump registered as the view topic_records.
 CHECKPOINT_OFFSETS_SQL = """

@@ -15,7 +15,11 @@ from pyspark.sql import functions as F
 
 from eventsieve.functions.contract import analyse_documents, load_contract
 from eventsieve.operators.launch import check_launches, parse_launch
-from eventsieve.operators.monitoring import code_spellings as spellings_of, consumer_lag as lag_of
+from eventsieve.operators.monitoring import (
+    code_spellings as spellings_of,
+    consumer_lag as lag_of,
+    late_records as late_of,
+)
 from eventsieve.operators.offsets import partition_offsets, resume_points
 from eventsieve.operators.reports import (
     dead_letters_by_producer as producer_report,
@@ -320,6 +324,12 @@ def code_spellings(spark: SparkSession, base_dir: str) -> DataFrame:
     return spellings_of(valid)
 
 
+def late_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Records of the input topic more than a minute older than an earlier
+    record of their partition: how late late data arrives."""
+    return late_of(read_topic(spark, base_dir))
+
+
 # --- streaming --------------------------------------------------------------
 
 
@@ -371,5 +381,5 @@ __all__ = [
     "checkpoint_offsets", "multi_launch_routing", "route_counts", "window_match_counts",
     "dead_letters_by_producer", "dead_letter_sample", "invalid_utf8_records", "error_routing_stream",
     "replay_from_earliest", "route_counts_stream", "tap_stream", "read_sinks", "consumer_lag",
-    "code_spellings",
+    "code_spellings", "late_records",
 ]

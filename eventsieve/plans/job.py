@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 from eventsieve.functions.casefold import folded
 from eventsieve.functions.contract import ERROR_EVENT_SCHEMA, Contract, load_contract
 from eventsieve.operators.launch import LaunchOptions, check_launches
-from eventsieve.operators.offsets import from_resume_points
+from eventsieve.operators.offsets import from_resume_points, offsets_to_commit, resume_points
 from eventsieve.operators.route import event_json, route_to_sinks
 from eventsieve.operators.validate import classify
-from eventsieve.session import prepare_session
+from eventsieve.session import prepare_session, state_root
 from eventsieve.sources.topic import decode_records, read_topic, read_topics, spread
 
 # Columns of every routed row.
@@ -116,6 +116,36 @@ def run_resumed_routing(
     return route_job(records, options, contract)
 
 
+def resume_and_commit(
+    spark: SparkSession,
+    dump_path: str,
+    commits_path: str,
+    run_id: int,
+    options: JobOptions,
+    sinks_path: str,
+) -> DataFrame:
+    """A restart that reads the run's commits, routes from its resume
+    points, writes the sinks and then appends the run's new commits.
+
+    The resume points and the new commits have one row per partition; both
+    are checkpointed to the shared folder, so appending to the commit table
+    cannot change what this start read from it. The dump itself is
+    immutable, so routing and committing read the same records. Returns the
+    new commits.
+    """
+    prepare_session(spark)
+    state_root(spark)
+    contract = load_contract(spark, options.contract_document)
+    starts = resume_points(spark.read.parquet(commits_path), run_id, options.input_topic)
+    starts = starts.checkpoint(eager=True)
+    records = from_resume_points(read_topic(spark, dump_path, options.input_topic), starts)
+    routed = route_job(records, options, contract)
+    routed.write.mode("append").partitionBy("sink_topic").parquet(sinks_path)
+    commits = offsets_to_commit(records, run_id).checkpoint(eager=True)
+    commits.write.mode("append").parquet(commits_path)
+    return commits
+
+
 def run_many_launches(
     spark: SparkSession,
     dump_path: str,

@@ -86,14 +86,17 @@ def kafka_source_options(
     topic: str,
     servers: str = DEFAULT_SERVERS,
     max_offsets_per_trigger: int | None = None,
+    starting_offsets: str = "earliest",
 ) -> dict[str, str]:
     """Options for ``readStream.format("kafka")`` that read ``topic`` from
-    its earliest offset. No consumer group is committed to the broker:
-    progress lives in the query's checkpoint."""
+    its earliest offset, or from per-partition ``starting_offsets`` JSON
+    when resuming. No consumer group is committed to the broker: progress
+    lives in the query's checkpoint. Offsets removed by retention are
+    skipped rather than failing the query."""
     options = {
         "kafka.bootstrap.servers": servers,
         "subscribe": topic,
-        "startingOffsets": "earliest",
+        "startingOffsets": starting_offsets,
         "failOnDataLoss": "false",
     }
     if max_offsets_per_trigger:
