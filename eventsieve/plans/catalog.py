@@ -343,7 +343,8 @@ def error_routing_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """The job as a checkpointed stream; returns what both sinks hold."""
     prepare_session(spark)
     paths = StreamPaths.fresh(spark, "error-routing")
-    return run_routing_stream(_stream_source(spark, base_dir), standard_options(spark), paths)
+    spread_to = 2 * spark.sparkContext.defaultParallelism
+    return run_routing_stream(_stream_source(spark, base_dir), standard_options(spark), paths, spread_to)
 
 
 def replay_from_earliest(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -351,7 +352,8 @@ def replay_from_earliest(spark: SparkSession, base_dir: str) -> DataFrame:
     from its earliest offset."""
     prepare_session(spark)
     paths = StreamPaths.fresh(spark, "replay")
-    return run_routing_stream(_stream_source(spark, base_dir), standard_options(spark), paths)
+    spread_to = 2 * spark.sparkContext.defaultParallelism
+    return run_routing_stream(_stream_source(spark, base_dir), standard_options(spark), paths, spread_to)
 
 
 def route_counts_stream(spark: SparkSession, base_dir: str) -> DataFrame:

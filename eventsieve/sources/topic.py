@@ -33,14 +33,16 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """Spread a scan that arrives in too few splits across the cluster.
 
     Large dumps arrive as many files and row groups, so the scan is already
-    parallel and this does nothing. A dump stored as one unsplittable row
-    group would put all parsing on one core; then the rows are dealt out
-    round-robin to ``min_partitions`` tasks (by default the cluster's
-    parallelism).
+    parallel and this does nothing. A dump stored in fewer splits than the
+    cluster has cores would leave cores idle while messages are parsed; then
+    the rows are dealt out round-robin to ``min_partitions`` tasks (by
+    default twice the cluster's parallelism, since message sizes vary and
+    smaller tasks balance better).
     """
     spark = df.sparkSession
-    target = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * 2 <= target:
+    cores = spark.sparkContext.defaultParallelism
+    target = min_partitions or 2 * cores
+    if df.rdd.getNumPartitions() < cores:
         return df.repartition(target)
     return df
 
@@ -87,12 +89,18 @@ def kafka_source_options(
     servers: str = DEFAULT_SERVERS,
     max_offsets_per_trigger: int | None = None,
     starting_offsets: str = "earliest",
+    min_partitions: int | None = None,
 ) -> dict[str, str]:
     """Options for ``readStream.format("kafka")`` that read ``topic`` from
     its earliest offset, or from per-partition ``starting_offsets`` JSON
     when resuming. No consumer group is committed to the broker: progress
     lives in the query's checkpoint. Offsets removed by retention are
-    skipped rather than failing the query."""
+    skipped rather than failing the query.
+
+    ``min_partitions`` lets Spark cut a large topic partition into several
+    offset ranges, each its own task, so a hot partition is read and
+    validated in parallel without a shuffle.
+    """
     options = {
         "kafka.bootstrap.servers": servers,
         "subscribe": topic,
@@ -101,6 +109,8 @@ def kafka_source_options(
     }
     if max_offsets_per_trigger:
         options["maxOffsetsPerTrigger"] = str(max_offsets_per_trigger)
+    if min_partitions:
+        options["minPartitions"] = str(min_partitions)
     return options
 
 

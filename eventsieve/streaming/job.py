@@ -45,11 +45,18 @@ class StreamPaths:
         return cls(checkpoint=f"{base}/checkpoint", sinks=f"{base}/sinks")
 
 
-def routed_stream(source: DataFrame, options: JobOptions) -> DataFrame:
-    """Streaming routed rows: sink, topic, partition, offset, value, sink_topic."""
+def routed_stream(source: DataFrame, options: JobOptions, spread_to: int | None = None) -> DataFrame:
+    """Streaming routed rows: sink, topic, partition, offset, value, sink_topic.
+
+    ``spread_to`` deals each micro-batch out round-robin to that many tasks
+    before validation, for file sources that arrive in a few large files.
+    (Kafka sources split hot partitions themselves with ``minPartitions``.)
+    """
     spark = source.sparkSession
     prepare_session(spark)
     contract = load_contract(spark, options.contract_document)
+    if spread_to:
+        source = source.repartition(spread_to)
     messages = project_values(decode_records(source))
     classified = classify(messages, contract, allow_unknown=options.allow_unknown)
     return route_to_sinks(
@@ -69,6 +76,7 @@ def start_routing_stream(
     kafka_servers: str | None = None,
     available_now: bool = True,
     after_write=None,
+    spread_to: int | None = None,
 ) -> StreamingQuery:
     """Start the job on a streaming source of topic records.
 
@@ -77,7 +85,7 @@ def start_routing_stream(
     under ``paths.sinks``. ``after_write(batch_id)`` runs after each batch is
     written, before it is committed.
     """
-    routed = routed_stream(source, options)
+    routed = routed_stream(source, options, spread_to)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         if kafka_servers:
@@ -97,9 +105,11 @@ def read_sinks(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     return spark.read.parquet(paths.sinks).select("sink", "topic", "partition", "offset", "value")
 
 
-def run_routing_stream(source: DataFrame, options: JobOptions, paths: StreamPaths) -> DataFrame:
+def run_routing_stream(
+    source: DataFrame, options: JobOptions, paths: StreamPaths, spread_to: int | None = None
+) -> DataFrame:
     """Drain the source through the job and return what the sinks hold."""
-    query = start_routing_stream(source, options, paths)
+    query = start_routing_stream(source, options, paths, spread_to=spread_to)
     query.awaitTermination()
     return read_sinks(source.sparkSession, paths)
 
