@@ -16,6 +16,7 @@ same check on one document, collects its one-row answer and returns a
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -71,6 +72,9 @@ class Contract:
 
     members: tuple[tuple[str, str], ...]
     required: tuple[str, ...]
+    # Spark's schema_of_variant of an object holding every member with its
+    # canonical variant type; a message with exactly this schema is valid.
+    complete_schema: str | None = None
 
     @property
     def names(self) -> tuple[str, ...]:
@@ -84,6 +88,12 @@ class Contract:
         """Spark DDL of the typed event, members in declaration order."""
         return ", ".join(f"`{n}`: {SPARK_TYPES[t]}" for n, t in self.members)
 
+    def sample_document(self) -> str:
+        """A valid message holding every member (integers as 0, strings
+        empty, booleans true)."""
+        samples = {"string": "", "integer": 0, "number": 0, "boolean": True}
+        return json.dumps({n: samples[t] for n, t in self.members})
+
 
 def _in_list(col: Column, values: tuple[str, ...]) -> Column:
     return col.isin(*values)
@@ -182,5 +192,8 @@ def load_contract(spark: SparkSession, document: str = ERROR_EVENT_SCHEMA) -> Co
         members=tuple(zip(row["member_names"], row["member_types"])),
         required=tuple(row["required_names"]),
     )
+    sample = spark.createDataFrame([(contract.sample_document(),)], "doc string")
+    complete = sample.select(F.schema_of_variant(F.parse_json("doc"))).first()[0]
+    contract = Contract(contract.members, contract.required, complete)
     _LOADED[document] = contract
     return contract

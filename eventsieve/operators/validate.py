@@ -20,10 +20,13 @@ Every message gets the first rule it breaks, in this order:
 
 With a repeated member name the last occurrence counts. The work is one
 variant parse per message: the wrapped parse of :mod:`json_text` both flags
-malformed text and yields the document, whose members are read as a
-``map<string, variant>``. Only rare messages need more: texts containing
-``]`` get one extra parse, and integer members that do not fit 64 bits have
-their token text read back to tell ``overflow`` from ``type``.
+malformed text and yields the document. Most messages are valid, and a valid
+message has exactly one variant schema (every member present with its
+canonical type, nothing else), so one ``schema_of_variant`` comparison
+settles them. Only the others have their members read as a
+``map<string, variant>`` and checked one by one; texts containing ``]`` get
+one extra parse, and integer members that do not fit 64 bits have their token
+text read back to tell ``overflow`` from ``type``.
 """
 
 from __future__ import annotations
@@ -33,7 +36,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventsieve.functions.contract import SPARK_TYPES, Contract
+from eventsieve.functions.contract import Contract
 from eventsieve.functions.json_text import (
     INTEGER_TOKEN,
     first_element,
@@ -47,6 +50,7 @@ REASONS = ("malformed", "not_object", "required", "type", "unknown_field", "over
 _WRAPPED = "_vc_wrapped"
 _DOC = "_vc_doc"
 _MALFORMED = "_vc_malformed"
+_COMPLETE = "_vc_complete"
 _OBJ = "_vc_members"
 
 
@@ -65,9 +69,17 @@ def _with_facts(df: DataFrame, contract: Contract, value_col: str) -> DataFrame:
     df = df.withColumn(_DOC, first_element(F.col(_WRAPPED))).withColumn(
         _MALFORMED, malformed_flag(text, F.col(_WRAPPED))
     )
+    if contract.complete_schema is None:
+        complete = F.lit(False)
+    else:
+        complete = F.coalesce(F.schema_of_variant(F.col(_DOC)) == F.lit(contract.complete_schema), F.lit(False))
+    df = df.withColumn(_COMPLETE, F.when(~F.col(_MALFORMED), complete).otherwise(F.lit(False)))
     df = df.withColumn(
         _OBJ,
-        F.when(~F.col(_MALFORMED), F.try_variant_get(F.col(_DOC), "$", "map<string, variant>")),
+        F.when(
+            ~F.col(_MALFORMED) & ~F.col(_COMPLETE),
+            F.try_variant_get(F.col(_DOC), "$", "map<string, variant>"),
+        ),
     )
     for i, (name, _) in enumerate(contract.members):
         df = df.withColumn(
@@ -132,6 +144,7 @@ def _reason(contract: Contract, value_col: str, allow_unknown: bool) -> Column:
     unknown = F.size(_unknown_names(contract)) > 0
     reason = (
         F.when(F.col(_MALFORMED), F.lit("malformed"))
+        .when(F.col(_COMPLETE), F.lit(None).cast("string"))
         .when(F.col(_OBJ).isNull(), F.lit("not_object"))
         .when(missing, F.lit("required"))
         .when(wrong_type, F.lit("type"))
@@ -142,13 +155,9 @@ def _reason(contract: Contract, value_col: str, allow_unknown: bool) -> Column:
 
 
 def _event(contract: Contract) -> Column:
-    """Typed event from the member map; only meaningful for valid rows."""
-    return F.struct(
-        *[
-            F.try_variant_get(F.try_element_at(F.col(_OBJ), F.lit(name)), "$", SPARK_TYPES[t]).alias(name)
-            for name, t in contract.members
-        ]
-    )
+    """Typed event cast from the document; exact for valid rows, whose
+    member types were checked. Members it does not declare are ignored."""
+    return F.try_variant_get(F.col(_DOC), "$", f"struct<{contract.struct_ddl}>")
 
 
 def _drop_internal(df: DataFrame) -> DataFrame:
@@ -207,8 +216,10 @@ def violations(df: DataFrame, contract: Contract, value_col: str = "value") -> D
     )
     overflow_items = [when_item(c[3], c[0], "overflow") for c in checks]
     unknown_items = F.transform(_unknown_names(contract), lambda k: item(k, "unknown_field"))
+    no_items = F.array().cast("array<struct<field: string, rule: string>>")
     items = (
         F.when(F.col(_MALFORMED), F.array(item(F.lit(None), "malformed")))
+        .when(F.col(_COMPLETE), no_items)
         .when(F.col(_OBJ).isNull(), F.array(item(F.lit(None), "not_object")))
         .otherwise(
             F.concat(
