@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import random
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from eventsieve.operators.route import route_label
@@ -72,7 +72,7 @@ def sample_records(
     a bounded top-k (each task keeps at most ``limit`` rows), copies are
     removed, and if copies left fewer than ``n`` distinct records the limit
     grows until there are ``n`` or the input is exhausted. The candidates
-    are checkpointed to the shared checkpoint folder so each round reads
+    are checkpointed to the shared checkpoint folder so each attempt reads
     them once. The result has ``min(n, distinct records)`` rows.
     """
     if seed is None:
@@ -106,3 +106,19 @@ def invalid_utf8(records: DataFrame) -> DataFrame:
         )
         .dropDuplicates(["topic", "partition", "offset"])
     )
+
+
+def tap(df: DataFrame, name: str = "tap") -> tuple[DataFrame, Observation]:
+    """Pass rows through unchanged while counting them.
+
+    The count is an observed metric, computed while the rows go by in
+    whatever action runs next; read it with ``observation.get["rows"]``
+    afterwards. (Streams report the same metric per micro-batch.)
+    """
+    observation = Observation(name)
+    return df.observe(observation, F.count(F.lit(1)).alias("rows")), observation
+
+
+def print_sample(df: DataFrame, rows: int = 20) -> None:
+    """Print at most ``rows`` rows; only the splits needed to find them are read."""
+    df.show(rows, truncate=80)

@@ -50,6 +50,7 @@ from eventsieve.sources.topic import (
     project_values as values_only,
     read_topic as read_records,
     read_topic_stream,
+    single_file_glob,
     table_path,
 )
 from eventsieve.streaming.job import (
@@ -334,9 +335,8 @@ def late_records(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _stream_source(spark: SparkSession, base_dir: str) -> DataFrame:
-    # A glob names the single dump file; a folder of dumps works the same.
-    path = table_path(base_dir, "topic_records")
-    return read_topic_stream(spark, path[:-1] + "[t]", STANDARD.input_topic, max_files_per_trigger=1)
+    path = single_file_glob(table_path(base_dir, "topic_records"))
+    return read_topic_stream(spark, path, STANDARD.input_topic, max_files_per_trigger=1)
 
 
 def error_routing_stream(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -65,6 +65,12 @@ def read_topics(spark: SparkSession, dump_path: str, topics: list[str]) -> DataF
     return spark.read.schema(RECORD_SCHEMA).parquet(dump_path).where(F.col("topic").isin(*topics))
 
 
+def single_file_glob(path: str) -> str:
+    """A glob that matches only ``path``: a file stream reads folders or
+    globs, so one dump file is streamed through a pattern naming it."""
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def read_topic_stream(
     spark: SparkSession,
     dump_glob: str,

@@ -5,7 +5,7 @@ import random
 
 from pyspark.sql import functions as F
 
-import reference_model as model
+import rules_model as model
 from eventsieve.functions.casefold import fold_table, fold_text, fold_unit, folded, matches_code
 from eventsieve.operators.route import tumbling_window
 from eventsieve.sources.topic import decode_records, is_bad_utf8
@@ -105,20 +105,23 @@ def test_json_output_escapes_like_the_model(spark):
 
 
 def test_tumbling_windows_are_aligned_half_open_and_keep_nulls(spark):
+    utc = datetime.timezone.utc
     times = [
-        datetime.datetime(1969, 12, 31, 23, 59, 59, 999000, tzinfo=datetime.timezone.utc),
-        datetime.datetime(2026, 3, 1, 0, 2, 0, tzinfo=datetime.timezone.utc),
-        datetime.datetime(2026, 3, 1, 0, 3, 59, 999999, tzinfo=datetime.timezone.utc),
+        datetime.datetime(1969, 12, 31, 23, 59, 59, 999000, tzinfo=utc),
+        datetime.datetime(2026, 3, 1, 0, 2, 0, tzinfo=utc),
+        datetime.datetime(2026, 3, 1, 0, 3, 59, 999999, tzinfo=utc),
         None,
     ]
     df = spark.createDataFrame([(i, t) for i, t in enumerate(times)], "id int, t timestamp")
     start, end = tumbling_window(F.col("t"), 120)
-    out = {r["id"]: (r["s"], r["e"]) for r in df.select("id", start.alias("s"), end.alias("e")).collect()}
-    utc = datetime.timezone.utc
-    to_utc = lambda x: x.astimezone(utc).replace(tzinfo=None) if x is not None else None
-    assert to_utc(out[0][0]) == datetime.datetime(1969, 12, 31, 23, 58) or out[0][0].replace(tzinfo=None) == datetime.datetime(1969, 12, 31, 23, 58)
-    s1 = out[1][0]
-    assert (s1.hour, s1.minute, s1.second) == (0, 2, 0)
-    assert out[2][0] == out[1][0]
-    assert (out[1][1] - out[1][0]).total_seconds() == 120
+    out = {
+        r["id"]: (r["s"], r["e"])
+        for r in df.select("id", F.unix_micros(start).alias("s"), F.unix_micros(end).alias("e")).collect()
+    }
+    minute = 60 * 1_000_000
+    two_minutes = 2 * minute
+    boundary = int(datetime.datetime(2026, 3, 1, 0, 2, tzinfo=utc).timestamp()) * 1_000_000
+    assert out[0] == (-two_minutes, 0)
+    assert out[1] == (boundary, boundary + two_minutes)
+    assert out[2] == (boundary, boundary + two_minutes)
     assert out[3] == (None, None)

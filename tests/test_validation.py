@@ -10,7 +10,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-import reference_model as model
+import rules_model as model
 from conftest import table_dir
 from eventsieve.functions.contract import load_contract
 from eventsieve.operators.route import route_label
