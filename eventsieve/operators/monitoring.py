@@ -155,3 +155,49 @@ def late_records(
         )
         .where(F.col("late_seconds") > F.lit(min_late_seconds))
     )
+
+
+# Expected lag of every run's latest commit, as DuckDB SQL over the views
+# topic_records and committed_offsets.
+CONSUMER_LAG_SQL = """
+WITH ranked AS (
+  SELECT run_id, topic, "partition", next_offset, committed_at,
+         row_number() OVER (PARTITION BY run_id, topic, "partition"
+                            ORDER BY committed_at DESC, next_offset DESC) AS rank_in_partition
+  FROM committed_offsets
+), latest AS (
+  SELECT run_id, topic, "partition", next_offset AS committed_offset, committed_at
+  FROM ranked WHERE rank_in_partition = 1
+), offsets AS (
+  SELECT DISTINCT topic, "partition", "offset" FROM topic_records
+), ends AS (
+  SELECT topic, "partition", max("offset") + 1 AS end_offset FROM offsets GROUP BY topic, "partition"
+), behind AS (
+  SELECT l.run_id, l.topic, l."partition", count(o."offset") AS records_behind
+  FROM latest l JOIN offsets o
+    ON o.topic = l.topic AND o."partition" = l."partition" AND o."offset" >= l.committed_offset
+  GROUP BY l.run_id, l.topic, l."partition"
+)
+SELECT l.run_id, l.topic, l."partition", l.committed_offset, e.end_offset,
+       coalesce(b.records_behind, 0) AS records_behind, l.committed_at
+FROM latest l
+LEFT JOIN ends e ON e.topic = l.topic AND e."partition" = l."partition"
+LEFT JOIN behind b ON b.run_id = l.run_id AND b.topic = l.topic AND b."partition" = l."partition"
+"""
+
+# Expected late records of the error topic, as DuckDB SQL over the view
+# topic_records: a running maximum over each whole partition.
+LATE_RECORDS_SQL = """
+WITH records AS (
+  SELECT DISTINCT topic, "partition", "offset", "timestamp" AS record_time
+  FROM topic_records WHERE topic = 'err-events'
+), running AS (
+  SELECT *, max(record_time) OVER (PARTITION BY topic, "partition" ORDER BY "offset"
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest_before
+  FROM records
+)
+SELECT topic, "partition", "offset", record_time, latest_before,
+       (epoch_us(latest_before) - epoch_us(record_time)) / 1e6 AS late_seconds
+FROM running
+WHERE (epoch_us(latest_before) - epoch_us(record_time)) / 1e6 > 60
+"""
