@@ -37,6 +37,7 @@ from eventsieve.operators.route import (
 from eventsieve.operators.validate import classify, flag_malformed as add_malformed_flag, violations
 from eventsieve.operators.validate import schema_verdict as add_schema_verdict
 from eventsieve.plans.job import (
+    SINK_COLUMNS,
     JobOptions,
     load_messages,
     run_error_routing,
@@ -88,7 +89,7 @@ RESUMED_RUN_ID = 7000000001
 # Dead letters drawn for inspection.
 SAMPLE_SIZE = 100
 
-ROUTED = ["sink", "topic", "partition", "offset", "value"]
+ROUTED = list(SINK_COLUMNS)
 EVENT_COLUMNS = ["topic", "partition", "offset", "errorCode", "timestamp", "description", "moreInfo"]
 
 

@@ -13,7 +13,6 @@ routed like any other.
 
 from __future__ import annotations
 
-import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,9 +28,6 @@ from eventsieve.session import fresh_folder, prepare_session
 from eventsieve.sources.sinks import as_topic_records, write_batch_folder, write_kafka
 from eventsieve.sources.topic import decode_records, project_values
 
-log = logging.getLogger(__name__)
-
-
 @dataclass(frozen=True)
 class StreamPaths:
     """Where a streaming start keeps its state and its file sinks."""

@@ -3,7 +3,6 @@
 import json
 import tempfile
 
-import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from conftest import table_dir
