@@ -104,32 +104,48 @@ def analyse_documents(docs: DataFrame, text_col: str = "document") -> DataFrame:
     arrays ``member_names``/``member_types`` to a DataFrame of documents.
 
     ``reason`` is the first of: ``empty`` (blank text), ``malformed`` (not
-    one JSON object), ``unsupported_keyword``, ``not_object`` (root type is
-    not ``object``), ``unsupported_type``; NULL when the contract is usable.
+    one JSON object), ``unsupported_keyword`` (a keyword outside the dialect,
+    or ``properties``, a property definition or ``required`` of the wrong
+    kind), ``not_object`` (root type is not ``object``), ``unsupported_type``;
+    NULL when the contract is usable.
     ``fields`` is ``'name TYPE'`` per property in document order joined by
     ``', '`` and ``required`` the required names joined the same way; both are
     NULL for unusable documents.
     """
     text = F.col(text_col)
-    root = F.from_json(
-        text, "struct<type: string, properties: string, required: array<string>>"
-    )
+    root = F.from_json(text, "struct<type: string, properties: string, required: string>")
     props_text = root.getField("properties")
-    prop_names = F.coalesce(F.json_object_keys(props_text), F.array().cast("array<string>"))
+    # Property names in document order; a repeated name keeps its first
+    # position and, as in from_json's map, its last definition.
+    prop_keys = F.json_object_keys(props_text)
+    prop_names = F.coalesce(F.array_distinct(prop_keys), F.array().cast("array<string>"))
     prop_map = F.from_json(props_text, "map<string, string>")
+    required_text = root.getField("required")
+    required_list = F.from_json(required_text, "array<string>")
+    required_schema = F.schema_of_variant(F.try_parse_json(required_text))
+
+    def prop_def(name: Column) -> Column:
+        # The last definition of a repeated property name counts.
+        matches = F.filter(F.map_entries(prop_map), lambda e: e.getField("key") == name)
+        return F.try_element_at(matches, F.lit(-1)).getField("value")
 
     def prop_type(name: Column) -> Column:
-        return F.from_json(F.try_element_at(prop_map, name), "struct<type: string>").getField("type")
+        return F.from_json(prop_def(name), "struct<type: string>").getField("type")
 
     def bad_keys(keys: Column) -> Column:
         return F.exists(F.coalesce(keys, F.array().cast("array<string>")),
                         lambda k: ~_in_list(k, ALLOWED_KEYWORDS))
 
     bad_root_keyword = bad_keys(F.json_object_keys(text))
+    bad_properties = props_text.isNotNull() & prop_keys.isNull()
     bad_prop_keyword = F.exists(
         prop_names,
-        lambda n: F.json_object_keys(F.try_element_at(prop_map, n)).isNull()
-        | bad_keys(F.json_object_keys(F.try_element_at(prop_map, n))),
+        lambda n: F.json_object_keys(prop_def(n)).isNull() | bad_keys(F.json_object_keys(prop_def(n))),
+    )
+    # required: absent, or an array of strings (an empty array is ARRAY<VOID>).
+    good_required = required_text.isNull() | (
+        ((required_schema == "ARRAY<STRING>") | ((required_schema == "ARRAY<VOID>") & (F.size(required_list) == 0)))
+        & ~F.exists(required_list, lambda r: r.isNull())
     )
     is_object_root = F.coalesce(F.json_object_keys(text).isNotNull(), F.lit(False))
     type_mapping = F.create_map(*[x for k, v in SPARK_TYPES.items() for x in (F.lit(k), F.lit(v))])
@@ -138,7 +154,10 @@ def analyse_documents(docs: DataFrame, text_col: str = "document") -> DataFrame:
     reason = (
         F.when(text.isNull() | (F.regexp_replace(text, r"[ \t\n\r]", "") == ""), F.lit("empty"))
         .when(is_malformed(text) | ~is_object_root, F.lit("malformed"))
-        .when(bad_root_keyword | bad_prop_keyword, F.lit("unsupported_keyword"))
+        .when(
+            bad_root_keyword | bad_properties | bad_prop_keyword | ~F.coalesce(good_required, F.lit(False)),
+            F.lit("unsupported_keyword"),
+        )
         .when(F.coalesce(root.getField("type") != "object", F.lit(True)), F.lit("not_object"))
         .when(bad_type, F.lit("unsupported_type"))
     )
@@ -160,11 +179,11 @@ def analyse_documents(docs: DataFrame, text_col: str = "document") -> DataFrame:
         )
         .withColumn(
             "required",
-            F.when(usable, F.array_join(F.coalesce(root.getField("required"), F.array().cast("array<string>")), ", ")),
+            F.when(usable, F.array_join(F.coalesce(required_list, F.array().cast("array<string>")), ", ")),
         )
         .withColumn(
             "required_names",
-            F.when(usable, F.coalesce(root.getField("required"), F.array().cast("array<string>"))),
+            F.when(usable, F.coalesce(required_list, F.array().cast("array<string>"))),
         )
     )
 

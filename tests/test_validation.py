@@ -206,11 +206,18 @@ def _python_contract_reason(text):
     if not isinstance(doc, dict):
         return "malformed", None, None
     props = doc.get("properties", {})
-    if set(doc) - allowed or any(not isinstance(p, dict) or set(p) - allowed for p in props.values()):
+    required = doc.get("required", [])
+    if (
+        set(doc) - allowed
+        or not isinstance(props, dict)
+        or any(not isinstance(p, dict) or set(p) - allowed for p in props.values())
+        or not isinstance(required, list)
+        or any(not isinstance(r, str) for r in required)
+    ):
         return "unsupported_keyword", None, None
     if doc.get("type") != "object":
         return "not_object", None, None
-    if any(p.get("type") not in types for p in props.values()):
+    if any(not isinstance(p.get("type"), str) or p.get("type") not in types for p in props.values()):
         return "unsupported_type", None, None
     fields = ", ".join(f"{n} {types[p['type']]}" for n, p in props.items())
     return None, fields, ", ".join(doc.get("required", []))
@@ -241,3 +248,48 @@ def test_random_bytes_never_fail_the_job(spark, contract):
     out = _classified(spark, contract, texts).select("id", "reason").collect()
     for r in out:
         assert r["reason"] == model.reason_of(texts[r["id"]]), texts[r["id"]]
+
+
+# Contract documents of unusual shapes, made up for the test.
+ODD_DOCUMENTS = [
+    '{"type":"object","properties":{"a":"string"}}',
+    '{"type":"object","properties":{"a":{"type":["string","null"]}}}',
+    '{"type":"object","properties":{"a":{"type":"string"},"a":{"type":"integer"}}}',
+    '{"type":"object","properties":{"a":{"type":"object","properties":{}}}}',
+    '{"type":"object","required":"a","properties":{"a":{"type":"string"}}}',
+    '{"type":"array"}',
+    '{"type":"object"}',
+    '[{"type":"object"}]',
+    '{"type":"object","properties":{"a":{"type":"string"}}} x',
+    '{"type":"object","properties":{"a":{"type":"string","title":"A","description":"d"}},"title":"t"}',
+    '  \n ',
+    '{"type":"object","properties":{"a":{"type":"string"}},"required":["a","b"]}',
+    '{"type":"object","properties":[]}',
+    '{"properties":{"a":{"type":"string"}}}',
+    '{"type":"object","properties":{"a":{"type":"string"}},"required":[]}',
+    '{"type":"object","properties":{"a":{"type":"string"}},"required":[null]}',
+    '{"type":"object","properties":{"a":{"type":"string"}},"required":["a",1]}',
+    '{"type":"object","properties":{"b":{"type":"boolean"},"a":{"type":"number"},"b":{"type":"integer"}},"required":["b"]}',
+    '{"type":"object","properties":{"a":{"type":"string","minLength":1},"a":{"type":"string"}}}',
+]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_registered_documents_on_each_scale(spark, scale):
+    rows = {r["schema_id"]: r for r in catalog.contract_load(spark, table_dir(scale)).collect()}
+    docs = {r["schema_id"]: r["document"] for r in pq.read_table(f"{table_dir(scale)}/schema_docs.parquet").to_pylist()}
+    assert set(rows) == set(docs)
+    for schema_id, text in docs.items():
+        expected = _python_contract_reason(text)
+        assert (rows[schema_id]["reason"], rows[schema_id]["fields"], rows[schema_id]["required"]) == expected
+
+
+def test_odd_documents_never_fail_the_check(spark):
+    from eventsieve.functions.contract import analyse_documents
+
+    df = spark.createDataFrame([(i, d) for i, d in enumerate(ODD_DOCUMENTS)], "schema_id int, document string")
+    rows = {r["schema_id"]: r for r in analyse_documents(df).collect()}
+    for i, text in enumerate(ODD_DOCUMENTS):
+        got = (rows[i]["reason"], rows[i]["fields"], rows[i]["required"])
+        expected = _python_contract_reason(text)
+        assert got == expected, text
