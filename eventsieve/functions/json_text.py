@@ -36,16 +36,19 @@ def has_second_element(wrapped: Column) -> Column:
     return F.try_variant_get(wrapped, "$[1]", "variant").isNotNull()
 
 
-def malformed_flag(text: Column, wrapped: Column) -> Column:
+def malformed_flag(text: Column, wrapped: Column, document: Column | None = None) -> Column:
     """True when ``text`` is NULL or not exactly one JSON value (never NULL).
 
-    ``wrapped`` must be :func:`wrapped_parse` of ``text``; passing it in lets
-    callers reuse one parse for the flag and for the document.
+    ``wrapped`` must be :func:`wrapped_parse` of ``text`` and ``document``, if
+    given, :func:`first_element` of it; passing them in lets callers reuse
+    one parse (and one extraction) for the flag and for the document.
     """
+    if document is None:
+        document = first_element(wrapped)
     closing_check = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNull()
     return (
         F.when(text.isNull(), F.lit(True))
-        .when(first_element(wrapped).isNull() | has_second_element(wrapped), F.lit(True))
+        .when(document.isNull() | has_second_element(wrapped), F.lit(True))
         .when(F.instr(text, "]") == 0, F.lit(False))
         .otherwise(closing_check)
     )

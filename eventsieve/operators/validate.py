@@ -66,9 +66,8 @@ def _with_facts(df: DataFrame, contract: Contract, value_col: str) -> DataFrame:
     """Add the parse and the per-member type names as internal columns."""
     text = F.col(value_col)
     df = df.withColumn(_WRAPPED, wrapped_parse(text))
-    df = df.withColumn(_DOC, first_element(F.col(_WRAPPED))).withColumn(
-        _MALFORMED, malformed_flag(text, F.col(_WRAPPED))
-    )
+    df = df.withColumn(_DOC, first_element(F.col(_WRAPPED)))
+    df = df.withColumn(_MALFORMED, malformed_flag(text, F.col(_WRAPPED), F.col(_DOC)))
     if contract.complete_schema is None:
         complete = F.lit(False)
     else:
