@@ -20,7 +20,7 @@ from eventsieve.operators.monitoring import (
     consumer_lag as lag_of,
     late_records as late_of,
 )
-from eventsieve.operators.offsets import partition_offsets, resume_points
+from eventsieve.operators.offsets import partition_offsets
 from eventsieve.operators.reports import (
     dead_letters_by_producer as producer_report,
     invalid_utf8,
@@ -40,11 +40,11 @@ from eventsieve.plans.job import (
     SINK_COLUMNS,
     JobOptions,
     load_messages,
+    resume_and_commit,
     run_error_routing,
     run_many_launches,
-    run_resumed_routing,
 )
-from eventsieve.session import prepare_session, state_root
+from eventsieve.session import fresh_folder, prepare_session, state_root
 from eventsieve.sources.sinks import as_topic_records
 from eventsieve.sources.topic import (
     decode_records as decode,
@@ -245,12 +245,23 @@ def error_routing_open_contract(spark: SparkSession, base_dir: str) -> DataFrame
 
 
 def resume_from_checkpoint(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The job restarted from a run's latest committed offsets."""
+    """The job restarted from a run's latest committed offsets: it reads the
+    run's commits, starts each partition at its resume point, writes both
+    sinks, commits its new offsets to a commit store next to the sinks, and
+    returns what the sinks hold."""
     prepare_session(spark)
-    commits = spark.read.parquet(table_path(base_dir, "committed_offsets"))
     options = standard_options(spark)
-    starts = resume_points(commits, RESUMED_RUN_ID, options.input_topic)
-    return run_resumed_routing(spark, _records(spark, base_dir), starts, options).select(*ROUTED)
+    folder = fresh_folder(spark, "resume")
+    resume_and_commit(
+        spark,
+        _records(spark, base_dir),
+        commits_path=f"{folder}/commits",
+        run_id=RESUMED_RUN_ID,
+        options=options,
+        sinks_path=f"{folder}/sinks",
+        history_path=table_path(base_dir, "committed_offsets"),
+    )
+    return spark.read.parquet(f"{folder}/sinks").select(*ROUTED)
 
 
 def checkpoint_offsets(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -123,27 +123,44 @@ def resume_and_commit(
     run_id: int,
     options: JobOptions,
     sinks_path: str,
+    history_path: str | None = None,
 ) -> DataFrame:
     """A restart that reads the run's commits, routes from its resume
     points, writes the sinks and then appends the run's new commits.
 
-    The resume points and the new commits have one row per partition; both
-    are checkpointed to the shared folder, so appending to the commit table
-    cannot change what this start read from it. The dump itself is
-    immutable, so routing and committing read the same records. Returns the
-    new commits.
+    Commits are read from ``commits_path`` (the store this job appends to,
+    if it exists yet) and from ``history_path`` (older commits kept
+    elsewhere, read only). The resume points and the new commits have one
+    row per partition; both are checkpointed to the shared folder, so
+    appending to the store cannot change what this start read from it. The
+    dump itself is immutable, so routing and committing read the same
+    records. Returns the new commits.
     """
     prepare_session(spark)
     state_root(spark)
     contract = load_contract(spark, options.contract_document)
-    starts = resume_points(spark.read.parquet(commits_path), run_id, options.input_topic)
-    starts = starts.checkpoint(eager=True)
+    sources = [p for p in (history_path, commits_path) if p is not None and _exists(spark, p)]
+    commits = spark.read.parquet(*sources) if sources else spark.createDataFrame([], COMMIT_SCHEMA)
+    starts = resume_points(commits, run_id, options.input_topic).checkpoint(eager=True)
     records = from_resume_points(read_topic(spark, dump_path, options.input_topic), starts)
     routed = route_job(records, options, contract)
     routed.write.mode("append").partitionBy("sink_topic").parquet(sinks_path)
-    commits = offsets_to_commit(records, run_id).checkpoint(eager=True)
-    commits.write.mode("append").parquet(commits_path)
-    return commits
+    new_commits = offsets_to_commit(records, run_id).checkpoint(eager=True)
+    new_commits.write.mode("append").parquet(commits_path)
+    return new_commits
+
+
+# Columns of the commit table.
+COMMIT_SCHEMA = (
+    "commit_id BIGINT, run_id BIGINT, topic STRING, partition INT, next_offset BIGINT, committed_at TIMESTAMP"
+)
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hadoop_path)
 
 
 def run_many_launches(

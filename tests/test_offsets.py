@@ -16,10 +16,11 @@ OPTIONS = JobOptions("e503", "err-events", "err-503", "err-dead")
 def test_resume_commits_then_reads_nothing_new(spark):
     base = table_dir("sf0.01")
     commits_path = tempfile.mkdtemp() + "/commits"
-    spark.read.parquet(f"{base}/committed_offsets.parquet").write.parquet(commits_path)
+    history = f"{base}/committed_offsets.parquet"
     sinks = tempfile.mkdtemp() + "/sinks"
     run_id = 7000000001
-    first = resume_and_commit(spark, f"{base}/topic_records.parquet", commits_path, run_id, OPTIONS, sinks)
+    dump = f"{base}/topic_records.parquet"
+    first = resume_and_commit(spark, dump, commits_path, run_id, OPTIONS, sinks, history_path=history)
     ends = {
         r["partition"]: r["end"]
         for r in spark.read.parquet(f"{base}/topic_records.parquet")
@@ -32,7 +33,7 @@ def test_resume_commits_then_reads_nothing_new(spark):
     assert all(committed[p] == ends[p] for p in committed)
     written = spark.read.parquet(sinks).count()
     assert written > 0
-    again = resume_and_commit(spark, f"{base}/topic_records.parquet", commits_path, run_id, OPTIONS, sinks)
+    again = resume_and_commit(spark, dump, commits_path, run_id, OPTIONS, sinks, history_path=history)
     assert again.count() == 0
     assert spark.read.parquet(sinks).count() == written
 

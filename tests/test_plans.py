@@ -37,9 +37,17 @@ def test_offsets_read_only_the_columns_they_need(spark):
 
 
 def test_resume_and_multi_launch_broadcast_their_small_side(spark):
-    for query in (catalog.resume_from_checkpoint, catalog.multi_launch_routing):
-        df = query(spark, table_dir("sf0.01"))
+    from eventsieve.operators.offsets import resume_points
+    from eventsieve.plans.job import JobOptions, run_resumed_routing
+
+    base = table_dir("sf0.01")
+    commits = spark.read.parquet(f"{base}/committed_offsets.parquet")
+    options = JobOptions("e503", "err-events", "err-503", "err-dead")
+    resumed = run_resumed_routing(
+        spark, f"{base}/topic_records.parquet", resume_points(commits, 7000000001, "err-events"), options
+    )
+    for name, df in (("resume", resumed), ("multi_launch", catalog.multi_launch_routing(spark, base))):
         df.collect()
         plan = _plan(df)
-        assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan, query.__name__
-        assert "SortMergeJoin" not in plan, query.__name__
+        assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan, name
+        assert "SortMergeJoin" not in plan, name
