@@ -19,7 +19,7 @@ from pyspark.sql import SparkSession
 from eventsieve.operators.launch import LaunchError, parse_launch
 from eventsieve.plans.job import JobOptions, run_error_routing
 from eventsieve.session import prepare_session, state_root
-from eventsieve.sources.sinks import as_topic_records, write_kafka
+from eventsieve.sources.sinks import as_topic_records, write_kafka, write_topic_folders
 from eventsieve.sources.topic import read_kafka_stream, read_topic_stream
 from eventsieve.streaming.job import StreamPaths, start_routing_stream
 
@@ -66,7 +66,7 @@ def main(argv: list[str]) -> int:
     if kafka:
         write_kafka(as_topic_records(routed), kafka)
     else:
-        routed.write.mode("overwrite").partitionBy("sink_topic").parquet(sinks)
+        write_topic_folders(routed, sinks)
     return 0
 
 

@@ -58,6 +58,7 @@ from eventsieve.streaming.job import (
     StreamPaths,
     latest_counts,
     read_sinks,
+    read_tap,
     run_routing_stream,
     start_route_counts_stream,
     start_tap_stream,
@@ -384,7 +385,7 @@ def tap_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     query.awaitTermination()
     for batch_id, rows in tap_counts(query):
         print(f"tap batch {batch_id}: {rows} rows")
-    return spark.read.parquet(f"{paths.sinks}/tap").select("topic", "partition", "offset", "record_time", "value")
+    return read_tap(spark, paths)
 
 
 __all__ = [

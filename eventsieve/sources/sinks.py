@@ -4,6 +4,8 @@ Sinks write key-less records: ``key`` is NULL and ``value`` is the UTF-8
 encoding of the text. A routed DataFrame carries its target topic per row, so
 one write serves both the output and the failure topic, whether the target
 is Kafka (which reads the ``topic`` column) or a folder partitioned by topic.
+File sinks never overwrite: a batch write refuses an existing folder, and
+streams use Spark's file sink.
 """
 
 from __future__ import annotations
@@ -28,13 +30,9 @@ def write_kafka(df: DataFrame, servers: str = DEFAULT_SERVERS) -> None:
     df.write.format("kafka").option("kafka.bootstrap.servers", servers).save()
 
 
-def write_batch_folder(df: DataFrame, root: str, batch_id: int) -> str:
-    """Write one micro-batch of routed rows under ``root/batch_id=N``.
+def write_topic_folders(df: DataFrame, root: str) -> None:
+    """Write routed rows under ``root``, one folder per target topic.
 
-    The folder is replaced when the batch is retried, so a restart after a
-    crash — even one between the writes of two sinks — leaves every row
-    exactly once. Rows are split into one sub-folder per target topic.
+    The folder must not exist yet; nothing already there is replaced.
     """
-    path = f"{root.rstrip('/')}/batch_id={batch_id}"
-    df.write.mode("overwrite").partitionBy("sink_topic").parquet(path)
-    return path
+    df.write.mode("errorifexists").partitionBy("sink_topic").parquet(root)

@@ -2,17 +2,19 @@
 
 The stream uses the same transforms as the batch plans. Each micro-batch is
 routed in one pass and written once: every routed row carries its target
-topic, so one write feeds both the output and the failure topic. File sinks
-write each micro-batch into its own ``batch_id=N`` folder, replaced if the
-batch is retried, so a restart after a crash leaves every row exactly once.
-Progress lives in the query's checkpoint: a restart on the same checkpoint
-resumes, a new checkpoint replays the topic from its earliest offset.
-There is no watermark and no deduplication: late and repeated records are
-routed like any other.
+topic, so one write feeds both the output and the failure topic. Offline the
+rows go to Spark's file sink, partitioned by target topic, whose metadata log
+makes every batch visible exactly once even when a batch is retried after a
+crash; online they go to Kafka, whose sink reads the per-row topic. Nothing
+is ever overwritten or deleted. Progress lives in the query's checkpoint: a
+restart on the same checkpoint resumes, a new checkpoint replays the topic
+from its earliest offset. There is no watermark and no deduplication: late
+and repeated records are routed like any other.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +27,7 @@ from eventsieve.operators.route import route_to_sinks
 from eventsieve.operators.validate import classify
 from eventsieve.plans.job import PROVENANCE, JobOptions
 from eventsieve.session import fresh_folder, prepare_session
-from eventsieve.sources.sinks import as_topic_records, write_batch_folder, write_kafka
+from eventsieve.sources.sinks import as_topic_records
 from eventsieve.sources.topic import decode_records, project_values
 
 @dataclass(frozen=True)
@@ -71,27 +73,28 @@ def start_routing_stream(
     paths: StreamPaths,
     kafka_servers: str | None = None,
     available_now: bool = True,
-    after_write=None,
     spread_to: int | None = None,
 ) -> StreamingQuery:
     """Start the job on a streaming source of topic records.
 
     With ``kafka_servers`` the rows go to the Kafka topics as key-less
-    records (at least once, as Kafka sinks are); otherwise to file sinks
-    under ``paths.sinks``. ``after_write(batch_id)`` runs after each batch is
-    written, before it is committed.
+    records (at least once, as Kafka sinks are); otherwise to Spark's file
+    sink under ``paths.sinks``, one folder per target topic, exactly once.
     """
     routed = routed_stream(source, options, spread_to)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        if kafka_servers:
-            write_kafka(as_topic_records(batch), kafka_servers)
-        else:
-            write_batch_folder(batch, paths.sinks, batch_id)
-        if after_write is not None:
-            after_write(batch_id)
-
-    writer = routed.writeStream.foreachBatch(write).option("checkpointLocation", paths.checkpoint)
+    if kafka_servers:
+        writer = (
+            as_topic_records(routed)
+            .writeStream.format("kafka")
+            .option("kafka.bootstrap.servers", kafka_servers)
+        )
+    else:
+        writer = (
+            routed.writeStream.format("parquet")
+            .option("path", paths.sinks)
+            .partitionBy("sink_topic")
+        )
+    writer = writer.option("checkpointLocation", paths.checkpoint).outputMode("append")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
@@ -114,8 +117,9 @@ def start_route_counts_stream(source: DataFrame, options: JobOptions, paths: Str
     """Running route counts kept in checkpointed streaming state.
 
     A global aggregation of conditional counts (one state row), written in
-    complete mode: each micro-batch writes the full, never decreasing
-    counts into its own folder.
+    complete mode: each micro-batch appends the full, never decreasing
+    counts under its batch id. A retried batch appends the same snapshot
+    again, which :func:`latest_counts` reads as one.
     """
     spark = source.sparkSession
     prepare_session(spark)
@@ -126,7 +130,7 @@ def start_route_counts_stream(source: DataFrame, options: JobOptions, paths: Str
     counts = route_counts(classified, options.error_code)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{paths.sinks}/counts/batch_id={batch_id}")
+        batch.write.mode("append").parquet(f"{paths.sinks}/counts/batch_id={batch_id}")
 
     return (
         counts.writeStream.outputMode("complete")
@@ -141,8 +145,10 @@ def latest_counts(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     """The counts of the newest micro-batch; all routes, 0 when none."""
     snapshots = spark.read.parquet(f"{paths.sinks}/counts")
     newest = snapshots.agg(F.max("batch_id").alias("_newest"))
-    latest = snapshots.join(F.broadcast(newest), F.col("batch_id") == F.col("_newest")).select(
-        "route", "records"
+    latest = (
+        snapshots.join(F.broadcast(newest), F.col("batch_id") == F.col("_newest"))
+        .groupBy("route")
+        .agg(F.max("records").alias("records"))
     )
     routes = spark.createDataFrame([(r,) for r in ROUTES], "route string")
     return routes.join(F.broadcast(latest), "route", "left").select(
@@ -156,15 +162,17 @@ def start_tap_stream(source: DataFrame, paths: StreamPaths, sample_rows: int = 2
     The row count of each batch is an observed metric (computed while the
     rows go by, no extra pass) and is logged with the batch id; a sample of
     at most ``sample_rows`` rows is printed. The rows themselves are written
-    to ``paths.sinks/tap``.
+    to ``paths.sinks/tap``, each attempt of a batch into a new folder, so a
+    retry never overwrites anything; :func:`read_tap` keeps one attempt per
+    batch.
     """
     values = project_values(decode_records(source)).observe(
         "tap", F.count(F.lit(1)).alias("rows")
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        folder = f"{paths.sinks}/tap/batch_id={batch_id}"
-        batch.write.mode("overwrite").parquet(folder)
+        folder = f"{paths.sinks}/tap/batch_id={batch_id}/attempt={uuid.uuid4().hex}"
+        batch.write.parquet(folder)
         # The sample is read back from the written batch, so the observed
         # count covers the one pass that wrote it.
         print(f"tap batch {batch_id}: sample of at most {sample_rows} rows")
@@ -186,3 +194,19 @@ def tap_counts(query: StreamingQuery) -> list[tuple[int, int]]:
         if metrics is not None:
             out.append((progress.batchId, metrics["rows"]))
     return out
+
+
+def read_tap(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """The rows the tap passed on: one complete attempt per micro-batch.
+
+    A write becomes visible only when its job commits, so every visible
+    attempt is whole; a batch retried after a crash keeps its first one.
+    """
+    rows = spark.read.parquet(f"{paths.sinks}/tap")
+    chosen = rows.groupBy("batch_id").agg(F.min("attempt").alias("_chosen"))
+    kept = rows.join(
+        F.broadcast(chosen),
+        (rows["batch_id"] == chosen["batch_id"]) & (rows["attempt"] == chosen["_chosen"]),
+        "left_semi",
+    )
+    return kept.select("topic", "partition", "offset", "record_time", "value")
