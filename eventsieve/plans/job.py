@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -139,8 +140,7 @@ def resume_and_commit(
     prepare_session(spark)
     state_root(spark)
     contract = load_contract(spark, options.contract_document)
-    sources = [p for p in (history_path, commits_path) if p is not None and _exists(spark, p)]
-    commits = spark.read.parquet(*sources) if sources else spark.createDataFrame([], COMMIT_SCHEMA)
+    commits = _read_commits(spark, [p for p in (history_path, commits_path) if p is not None])
     starts = resume_points(commits, run_id, options.input_topic).checkpoint(eager=True)
     records = from_resume_points(read_topic(spark, dump_path, options.input_topic), starts)
     routed = route_job(records, options, contract)
@@ -156,11 +156,16 @@ COMMIT_SCHEMA = (
 )
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
+def _read_commits(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Union of the commit tables that exist among ``paths`` (a store that
+    has not been written yet is simply empty)."""
+    found = spark.createDataFrame([], COMMIT_SCHEMA)
+    for path in paths:
+        try:
+            found = found.unionByName(spark.read.schema(COMMIT_SCHEMA).parquet(path))
+        except AnalysisException:
+            continue
+    return found
 
 
 def run_many_launches(
