@@ -215,7 +215,8 @@ def run_many_launches(
         "offset",
         F.when(failed, F.lit("failure")).otherwise(F.lit("output")).alias("_m_kind"),
         F.when(failed, F.lit("")).otherwise(folded(F.col("event.errorCode"))).alias("_m_key"),
-        F.when(failed, F.col("value")).otherwise(event_json(contract, F.col("event"))).alias("value"),
+        "value",
+        "event",
     )
     cond = (
         (F.col("topic") == F.col("_l_topic"))
@@ -223,6 +224,7 @@ def run_many_launches(
         & (F.col("_m_key") == F.col("_l_key"))
     )
     joined = keyed.join(launch_keys, cond, "inner")
+    # Serialize after the join: only events some launch matched are written.
     return joined.select(
         "run_id",
         F.col("_m_kind").alias("sink"),
@@ -230,5 +232,7 @@ def run_many_launches(
         "topic",
         "partition",
         "offset",
-        "value",
+        F.when(F.col("_m_kind") == "failure", F.col("value"))
+        .otherwise(event_json(contract, F.col("event")))
+        .alias("value"),
     )
