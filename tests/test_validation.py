@@ -68,6 +68,8 @@ EDGE_CASES = [
     ("overflow_ts", '{"errorCode":"e5","timestamp":9223372036854775808,"description":"d","moreInfo":"m"}', "dead:overflow"),
     ("underflow_ts", '{"errorCode":"e5","timestamp":-9223372036854775809,"description":"d","moreInfo":"m"}', "dead:overflow"),
     ("giant_ts", '{"errorCode":"e5","timestamp":' + "9" * 60 + ',"description":"d","moreInfo":"m"}', "dead:overflow"),
+    ("case_twin_overflow", '{"errorCode":"e5","timestamp":92233720368547758080,"Timestamp":1.5,"description":"d","moreInfo":"m"}', "dead:unknown_field"),
+    ("case_twin_code", '{"errorCode":"x","ErrorCode":"e5","timestamp":1,"description":"d","moreInfo":"m"}', "dead:unknown_field"),
 ]
 
 
@@ -109,10 +111,13 @@ def test_open_contract_ignores_unknown_members_only(spark, contract):
         '{"errorCode":"e5","timestamp":1,"description":"d","moreInfo":"m","host":"h"}',
         '{"errorCode":"e5","timestamp":9223372036854775808,"description":"d","moreInfo":"m","host":"h"}',
         '{"errorCode":"e5","timestamp":1,"description":"d","host":"h"}',
+        '{"ErrorCode":"x","errorCode":"e5","timestamp":1,"description":"d","moreInfo":"m"}',
+        '{"errorCode":"e5","timestamp":92233720368547758080,"Timestamp":1.5,"description":"d","moreInfo":"m"}',
     ]
     out = _classified(spark, contract, texts, allow_unknown=True).orderBy("id").collect()
-    assert [r["reason"] for r in out] == [None, "overflow", "required"]
+    assert [r["reason"] for r in out] == [None, "overflow", "required", None, "overflow"]
     assert out[0]["event"].asDict() == {"errorCode": "e5", "timestamp": 1, "description": "d", "moreInfo": "m"}
+    assert out[3]["event"].asDict() == {"errorCode": "e5", "timestamp": 1, "description": "d", "moreInfo": "m"}
 
 
 def test_flag_malformed_matches_model(spark):
