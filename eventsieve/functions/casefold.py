@@ -70,9 +70,11 @@ def matches_code(col: Column, code: str) -> Column:
     """True when ``col`` equals ``code`` ignoring case unit by unit.
 
     Only characters that fold onto a character of the folded code need
-    translating: any other character is its own fold (the fold is
-    idempotent), cannot equal a folded code character, and so fails the
-    comparison either way. That keeps the translation table small.
+    translating. Any other character ``x`` cannot occur in the folded code
+    either: if it did, ``x`` would be some fold and, the fold being
+    idempotent, its own fold, which is not in the code. So leaving it
+    untranslated fails the comparison exactly as folding it would, and the
+    translation table stays small.
     A NULL column gives NULL; callers that route on it must treat NULL as
     "no match".
     """

@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 from eventsieve.functions.casefold import matches_code
 from eventsieve.functions.contract import Contract
 
-EVENT_FIELDS = ("errorCode", "timestamp", "description", "moreInfo")
-
 
 def route_messages(classified: DataFrame) -> DataFrame:
     """Add ``branch``: 'success' when ``reason`` is NULL, else 'failure'.

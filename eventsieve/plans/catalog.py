@@ -30,9 +30,10 @@ from eventsieve.operators.reports import (
 )
 from eventsieve.operators.route import (
     assign_tumbling_window as add_window,
-    event_json,
     filter_by_code as keep_code,
+    parse_events as typed_events,
     route_messages as add_branch,
+    serialize_events as to_json_events,
 )
 from eventsieve.operators.validate import classify, flag_malformed as add_malformed_flag, violations
 from eventsieve.operators.validate import schema_verdict as add_schema_verdict
@@ -111,10 +112,7 @@ def _messages(spark: SparkSession, base_dir: str, keep_key: bool = False, allow_
 
 def _events(spark: SparkSession, base_dir: str) -> DataFrame:
     classified, contract = _messages(spark, base_dir)
-    valid = classified.where(F.col("reason").isNull())
-    return valid.select(
-        "topic", "partition", "offset", "record_time", *[F.col("event").getField(n).alias(n) for n in contract.names]
-    )
+    return typed_events(classified, contract, ["topic", "partition", "offset", "record_time"])
 
 
 def _matches(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -210,9 +208,8 @@ def filter_by_code(spark: SparkSession, base_dir: str) -> DataFrame:
 def serialize_events(spark: SparkSession, base_dir: str) -> DataFrame:
     """Valid events written back as compact JSON in declaration order."""
     classified, contract = _messages(spark, base_dir)
-    return classified.where(F.col("reason").isNull()).select(
-        "topic", "partition", "offset", event_json(contract, F.col("event")).alias("value")
-    )
+    provenance = ["topic", "partition", "offset"]
+    return to_json_events(typed_events(classified, contract, provenance), contract, provenance)
 
 
 def assign_tumbling_window(spark: SparkSession, base_dir: str) -> DataFrame:
