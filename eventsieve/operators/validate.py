@@ -184,11 +184,12 @@ def classify(
 def flag_malformed(df: DataFrame, value_col: str = "value") -> DataFrame:
     """Add ``malformed``: the text is NULL or not exactly one JSON value."""
     wrapped = wrapped_parse(F.col(value_col))
-    return (
+    flagged = (
         df.withColumn(_WRAPPED, wrapped)
         .withColumn("malformed", malformed_flag(F.col(value_col), F.col(_WRAPPED)))
         .drop(_WRAPPED)
     )
+    return fence(flagged)
 
 
 def violations(df: DataFrame, contract: Contract, value_col: str = "value") -> DataFrame:
@@ -230,9 +231,10 @@ def violations(df: DataFrame, contract: Contract, value_col: str = "value") -> D
     )
     df = df.withColumn("_vc_items", items)
     keep = [F.col(f"`{c}`") for c in df.columns if not c.startswith("_vc_")]
+    df = fence(df.select(*keep, "_vc_items", (F.size("_vc_items") == 0).alias("is_valid")))
     return df.select(
         *keep,
-        (F.size("_vc_items") == 0).alias("is_valid"),
+        "is_valid",
         F.explode_outer("_vc_items").alias("_vc_item"),
     ).select(
         *keep,

@@ -31,6 +31,18 @@ def test_filters_on_reason_do_not_repeat_the_parse(spark):
         assert plan.count("parseJson(") == 2, query.__name__
 
 
+def test_filters_on_flags_and_reports_do_not_repeat_the_parse(spark):
+    from pyspark.sql import functions as F
+
+    base = table_dir("sf0.01")
+    malformed = catalog.flag_malformed(spark, base).where(F.col("malformed"))
+    assert _plan(malformed).count("parseJson(") == 2
+    invalid = catalog.validation_report(spark, base).where(~F.col("is_valid"))
+    assert _plan(invalid).count("parseJson(") == 2
+    dead = catalog.validate_contract(spark, base).where(F.col("reason") == "malformed")
+    assert _plan(dead).count("parseJson(") == 2
+
+
 def test_offsets_read_only_the_columns_they_need(spark):
     plan = _plan(catalog.checkpoint_offsets(spark, table_dir("sf0.01")))
     assert "ReadSchema: struct<topic:string,partition:int,offset:bigint>" in plan
