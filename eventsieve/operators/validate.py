@@ -85,14 +85,29 @@ def _with_facts(df: DataFrame, contract: Contract, value_col: str) -> DataFrame:
             _member_type_col(i),
             F.schema_of_variant(F.try_element_at(F.col(_OBJ), F.lit(name))),
         )
+    # Token text of integer members stored as DECIMAL or DOUBLE (a fraction,
+    # an exponent or an integer beyond 64 bits). from_json has no generated
+    # code, so it gets a projection of its own and the main checks stay in
+    # one whole-stage-generated span; it only runs for those rare members.
+    integers = [(i, n) for i, (n, t) in enumerate(contract.members) if t == "integer"]
+    if integers:
+        tokens = F.from_json(F.col(value_col), "struct<" + ", ".join(f"`{n}`: string" for _, n in integers) + ">")
+        for i, name in integers:
+            t = F.col(_member_type_col(i))
+            df = df.withColumn(
+                _token_col(i), F.when(t.startswith("DECIMAL") | (t == "DOUBLE"), tokens.getField(name))
+            )
     return df
 
 
+def _token_col(i: int) -> str:
+    return f"_vc_token_{i}"
+
+
 def _integer_state(contract: Contract, value_col: str, i: int) -> Column:
     """'ok', 'type' or 'overflow' for a present integer member."""
-    name = contract.members[i][0]
     t = F.col(_member_type_col(i))
-    token = F.from_json(F.col(value_col), f"struct<`{name}`: string>").getField(name)
+    token = F.col(_token_col(i))
     return (
         F.when(t == "BIGINT", F.lit("ok"))
         .when(
