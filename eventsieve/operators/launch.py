@@ -61,7 +61,10 @@ def check_launches(launches: DataFrame, args_col: str = "args") -> DataFrame:
     args = F.coalesce(F.col(args_col), F.array().cast("array<string>"))
     known = list(REQUIRED_OPTIONS) + list(OPTIONAL_OPTIONS)
     names = F.transform(args, _name)
-    bad_argument = F.exists(args, lambda w: ~w.startswith("--") | (F.instr(w, "=") == 0))
+    # A missing (NULL) word is as unusable as a malformed one.
+    bad_argument = F.exists(
+        args, lambda w: F.coalesce(~w.startswith("--") | (F.instr(w, "=") == 0), F.lit(True))
+    )
     unknown = F.exists(names, lambda n: ~n.isin(*known))
     repeated = F.size(F.array_distinct(names)) < F.size(names)
     missing = ~F.forall(
@@ -113,7 +116,7 @@ WITH named AS (
 ), checked AS (
   SELECT run_id, args,
          CASE
-           WHEN len(list_filter(args, lambda w: NOT starts_with(w, '--') OR strpos(w, '=') = 0)) > 0
+           WHEN len(list_filter(args, lambda w: coalesce(NOT starts_with(w, '--') OR strpos(w, '=') = 0, true))) > 0
              THEN 'bad_argument'
            WHEN len(list_filter(names, lambda n: n NOT IN
                     ('errorCode', 'inputTopic', 'outputTopic', 'failureTopic', 'runner'))) > 0
