@@ -113,79 +113,98 @@ def analyse_documents(docs: DataFrame, text_col: str = "document") -> DataFrame:
     NULL for unusable documents.
     """
     text = F.col(text_col)
-    root = F.from_json(text, "struct<type: string, properties: string, required: string>")
-    props_text = root.getField("properties")
-    # Property names in document order; a repeated name keeps its first
-    # position and, as in from_json's map, its last definition.
-    prop_keys = F.json_object_keys(props_text)
-    prop_names = F.coalesce(F.array_distinct(prop_keys), F.array().cast("array<string>"))
-    prop_map = F.from_json(props_text, "map<string, string>")
-    required_text = root.getField("required")
-    required_list = F.from_json(required_text, "array<string>")
-    required_schema = F.schema_of_variant(F.try_parse_json(required_text))
-
-    def prop_def(name: Column) -> Column:
-        # The last definition of a repeated property name counts.
-        matches = F.filter(F.map_entries(prop_map), lambda e: e.getField("key") == name)
+    no_names = F.array().cast("array<string>")
+    # Stage 1: the root members as raw JSON text, parsed once per document.
+    staged = docs.withColumn(
+        "_cd_root", F.from_json(text, "struct<type: string, properties: string, required: string>")
+    )
+    props_text = F.col("_cd_root.properties")
+    required_text = F.col("_cd_root.required")
+    staged = staged.select(
+        "*",
+        F.json_object_keys(text).alias("_cd_root_keys"),
+        F.json_object_keys(props_text).alias("_cd_prop_keys"),
+        F.from_json(props_text, "map<string, string>").alias("_cd_prop_map"),
+        F.from_json(required_text, "array<string>").alias("_cd_required"),
+        F.schema_of_variant(F.try_parse_json(required_text)).alias("_cd_required_schema"),
+    )
+    # Stage 2: one struct per property, in document order. A repeated name
+    # keeps its first position and its last definition.
+    def last_definition(name: Column) -> Column:
+        matches = F.filter(F.map_entries(F.col("_cd_prop_map")), lambda e: e.getField("key") == name)
         return F.try_element_at(matches, F.lit(-1)).getField("value")
 
-    def prop_type(name: Column) -> Column:
-        return F.from_json(prop_def(name), "struct<type: string>").getField("type")
+    staged = staged.withColumn(
+        "_cd_props",
+        F.transform(
+            F.coalesce(F.array_distinct(F.col("_cd_prop_keys")), no_names),
+            lambda n: F.struct(n.alias("name"), last_definition(n).alias("definition")),
+        ),
+    )
+    # Stage 3: each property's keywords and declared type.
+    staged = staged.withColumn(
+        "_cd_props",
+        F.transform(
+            F.col("_cd_props"),
+            lambda p: F.struct(
+                p.getField("name").alias("name"),
+                F.json_object_keys(p.getField("definition")).alias("keys"),
+                F.from_json(p.getField("definition"), "struct<type: string>").getField("type").alias("type"),
+            ),
+        ),
+    )
 
     def bad_keys(keys: Column) -> Column:
-        return F.exists(F.coalesce(keys, F.array().cast("array<string>")),
-                        lambda k: ~_in_list(k, ALLOWED_KEYWORDS))
-
-    bad_root_keyword = bad_keys(F.json_object_keys(text))
-    bad_properties = props_text.isNotNull() & prop_keys.isNull()
-    bad_prop_keyword = F.exists(
-        prop_names,
-        lambda n: F.json_object_keys(prop_def(n)).isNull() | bad_keys(F.json_object_keys(prop_def(n))),
-    )
+        return F.exists(F.coalesce(keys, no_names), lambda k: ~_in_list(k, ALLOWED_KEYWORDS))
+
+    props = F.col("_cd_props")
+    required_list = F.col("_cd_required")
+    required_schema = F.col("_cd_required_schema")
+    bad_properties = props_text.isNotNull() & F.col("_cd_prop_keys").isNull()
+    bad_prop_keyword = F.exists(props, lambda p: p.getField("keys").isNull() | bad_keys(p.getField("keys")))
     # required: absent, or an array of strings (an empty array is ARRAY<VOID>).
     good_required = required_text.isNull() | (
         ((required_schema == "ARRAY<STRING>") | ((required_schema == "ARRAY<VOID>") & (F.size(required_list) == 0)))
         & ~F.exists(required_list, lambda r: r.isNull())
     )
-    is_object_root = F.coalesce(F.json_object_keys(text).isNotNull(), F.lit(False))
     type_mapping = F.create_map(*[x for k, v in SPARK_TYPES.items() for x in (F.lit(k), F.lit(v))])
-    bad_type = F.exists(prop_names, lambda n: F.coalesce(~_in_list(prop_type(n), tuple(SPARK_TYPES)), F.lit(True)))
+    bad_type = F.exists(
+        props, lambda p: F.coalesce(~_in_list(p.getField("type"), tuple(SPARK_TYPES)), F.lit(True))
+    )
 
     reason = (
         F.when(text.isNull() | (F.regexp_replace(text, r"[ \t\n\r]", "") == ""), F.lit("empty"))
-        .when(is_malformed(text) | ~is_object_root, F.lit("malformed"))
+        .when(is_malformed(text) | F.col("_cd_root_keys").isNull(), F.lit("malformed"))
         .when(
-            bad_root_keyword | bad_properties | bad_prop_keyword | ~F.coalesce(good_required, F.lit(False)),
+            bad_keys(F.col("_cd_root_keys")) | bad_properties | bad_prop_keyword
+            | ~F.coalesce(good_required, F.lit(False)),
             F.lit("unsupported_keyword"),
         )
-        .when(F.coalesce(root.getField("type") != "object", F.lit(True)), F.lit("not_object"))
+        .when(F.coalesce(F.col("_cd_root.type") != "object", F.lit(True)), F.lit("not_object"))
         .when(bad_type, F.lit("unsupported_type"))
     )
-    member_types = F.transform(prop_names, lambda n: prop_type(n))
-    out = docs.withColumn("reason", reason).withColumn("usable", F.col("reason").isNull())
+    out = staged.withColumn("reason", reason).withColumn("usable", F.col("reason").isNull())
     usable = F.col("usable")
-    return (
-        out.withColumn("member_names", F.when(usable, prop_names))
-        .withColumn("member_types", F.when(usable, member_types))
+    out = (
+        out.withColumn("member_names", F.when(usable, F.transform(props, lambda p: p.getField("name"))))
+        .withColumn("member_types", F.when(usable, F.transform(props, lambda p: p.getField("type"))))
         .withColumn(
             "fields",
             F.when(
                 usable,
                 F.array_join(
-                    F.transform(prop_names, lambda n: F.concat_ws(" ", n, type_mapping[prop_type(n)])),
+                    F.transform(
+                        props,
+                        lambda p: F.concat_ws(" ", p.getField("name"), type_mapping[p.getField("type")]),
+                    ),
                     ", ",
                 ),
             ),
         )
-        .withColumn(
-            "required",
-            F.when(usable, F.array_join(F.coalesce(required_list, F.array().cast("array<string>")), ", ")),
-        )
-        .withColumn(
-            "required_names",
-            F.when(usable, F.coalesce(required_list, F.array().cast("array<string>"))),
-        )
+        .withColumn("required", F.when(usable, F.array_join(F.coalesce(required_list, no_names), ", ")))
+        .withColumn("required_names", F.when(usable, F.coalesce(required_list, no_names)))
     )
+    return out.drop(*[c for c in out.columns if c.startswith("_cd_")])
 
 
 # Contracts already checked in this process, by document text.
