@@ -135,7 +135,8 @@ def resume_and_commit(
     row per partition; both are checkpointed to the shared folder, so
     appending to the store cannot change what this start read from it. The
     dump itself is immutable, so routing and committing read the same
-    records. Returns the new commits.
+    records; the commit pass reads only the topic, partition and offset
+    columns. Returns the new commits.
     """
     prepare_session(spark)
     state_root(spark)
