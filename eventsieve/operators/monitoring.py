@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventsieve.functions.casefold import folded
+from eventsieve.sources.topic import utf8_text
 
 # Above this many (run, partition) rows the commit side of the lag join is
 # shuffled instead of broadcast.
@@ -201,3 +202,37 @@ SELECT topic, "partition", "offset", record_time, latest_before,
 FROM running
 WHERE (epoch_us(latest_before) - epoch_us(record_time)) / 1e6 > 60
 """
+
+
+def resent_messages(records: DataFrame) -> DataFrame:
+    """Per decoded producer key: how many distinct messages it sent, how many of
+    them it sent more than once (the same bytes at another offset), and how
+    many extra sends that made. Copies of one record (same topic,
+    partition and offset) count once; tombstones are left out.
+
+    Messages are compared by their SHA-256 digest, so the shuffle carries
+    32 bytes per record instead of the message itself. A repeated message
+    held by a third of all records is still only counted, never gathered:
+    each task pre-aggregates its (key, digest, offset) triples first.
+    """
+    sends = (
+        records.where(F.col("value").isNotNull())
+        .select(
+            utf8_text(F.col("key")).alias("_rm_key"),
+            F.sha2(F.col("value"), 256).alias("_rm_digest"),
+            "partition",
+            "offset",
+        )
+        .groupBy("_rm_key", "_rm_digest")
+        .agg(F.count_distinct("partition", "offset").alias("_rm_sends"))
+    )
+    return sends.groupBy("_rm_key").agg(
+        F.count(F.lit(1)).alias("distinct_messages"),
+        F.count_if(F.col("_rm_sends") > 1).alias("messages_resent"),
+        F.sum(F.col("_rm_sends") - 1).alias("extra_sends"),
+    ).select(
+        F.col("_rm_key").alias("producer_key"),
+        "distinct_messages",
+        "messages_resent",
+        "extra_sends",
+    )

@@ -19,6 +19,7 @@ from eventsieve.operators.monitoring import (
     code_spellings as spellings_of,
     consumer_lag as lag_of,
     late_records as late_of,
+    resent_messages as resends_of,
 )
 from eventsieve.operators.offsets import partition_offsets
 from eventsieve.operators.reports import (
@@ -341,6 +342,11 @@ def late_records(spark: SparkSession, base_dir: str) -> DataFrame:
     return late_of(read_topic(spark, base_dir))
 
 
+def resent_messages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per producer of the input topic: messages sent more than once."""
+    return resends_of(read_topic(spark, base_dir))
+
+
 # --- streaming --------------------------------------------------------------
 
 
@@ -393,5 +399,5 @@ __all__ = [
     "checkpoint_offsets", "multi_launch_routing", "route_counts", "window_match_counts",
     "dead_letters_by_producer", "dead_letter_sample", "invalid_utf8_records", "error_routing_stream",
     "replay_from_earliest", "route_counts_stream", "tap_stream", "read_sinks", "consumer_lag",
-    "code_spellings", "late_records",
+    "code_spellings", "late_records", "resent_messages",
 ]
