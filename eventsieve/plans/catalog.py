@@ -46,7 +46,7 @@ from eventsieve.plans.job import (
     run_error_routing,
     run_many_launches,
 )
-from eventsieve.session import fresh_folder, prepare_session, state_root
+from eventsieve.session import fresh_folder, parallelism, prepare_session, state_root
 from eventsieve.sources.sinks import as_topic_records
 from eventsieve.sources.topic import (
     decode_records as decode,
@@ -359,7 +359,8 @@ def error_routing_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """The job as a checkpointed stream; returns what both sinks hold."""
     prepare_session(spark)
     paths = StreamPaths.fresh(spark, "error-routing")
-    spread_to = 2 * spark.sparkContext.defaultParallelism
+    cores = parallelism(spark)
+    spread_to = 2 * cores if cores else None
     return run_routing_stream(_stream_source(spark, base_dir), standard_options(spark), paths, spread_to)
 
 
@@ -368,7 +369,8 @@ def replay_from_earliest(spark: SparkSession, base_dir: str) -> DataFrame:
     from its earliest offset."""
     prepare_session(spark)
     paths = StreamPaths.fresh(spark, "replay")
-    spread_to = 2 * spark.sparkContext.defaultParallelism
+    cores = parallelism(spark)
+    spread_to = 2 * cores if cores else None
     return run_routing_stream(_stream_source(spark, base_dir), standard_options(spark), paths, spread_to)
 
 

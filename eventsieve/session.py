@@ -37,6 +37,15 @@ def prepare_session(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def parallelism(spark: SparkSession) -> int | None:
+    """Number of cores the session runs tasks on, when the session can tell
+    (a Spark Connect client cannot)."""
+    try:
+        return spark.sparkContext.defaultParallelism
+    except (NotImplementedError, AttributeError):
+        return None
+
+
 def state_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and file sinks.
 
@@ -47,15 +56,23 @@ def state_root(spark: SparkSession) -> str:
     setting is unset; it is recorded in the session so later jobs share it.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        context = spark.sparkContext
+    except (NotImplementedError, AttributeError):
+        context = None
+    if context is None:
+        if not root:
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+        return root.rstrip("/")
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
+        root = context.getCheckpointDir()
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
         root = tempfile.mkdtemp(prefix="eventsieve-")
         spark.conf.set("spark.checkpoint.dir", root)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 

@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventsieve.session import parallelism
+
 # The Kafka source's columns, in its order.
 RECORD_SCHEMA = (
     "key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT, "
@@ -39,10 +41,15 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     default twice the cluster's parallelism, since message sizes vary and
     smaller tasks balance better).
     """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
+    cores = parallelism(df.sparkSession)
+    if cores is None:
+        return df
     target = min_partitions or 2 * cores
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        splits = df.rdd.getNumPartitions()
+    except (NotImplementedError, AttributeError):
+        return df
+    if splits < cores:
         return df.repartition(target)
     return df
 
