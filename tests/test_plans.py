@@ -23,6 +23,8 @@ def test_routing_job_parses_once_and_never_shuffles_by_key(spark):
     # A single-file dump is dealt out round-robin; nothing is shuffled by key.
     assert all(kind == "RoundRobinPartitioning" for kind in _exchanges(plan))
     assert "PushedFilters: [IsNotNull(topic), EqualTo(topic,err-events)]" in plan
+    # The producer key and the timestamp type are never read.
+    assert "ReadSchema: struct<value:binary,topic:string,partition:int,offset:bigint,timestamp:timestamp>" in plan
 
 
 def test_filters_on_reason_do_not_repeat_the_parse(spark):
