@@ -298,3 +298,22 @@ def test_odd_documents_never_fail_the_check(spark):
         got = (rows[i]["reason"], rows[i]["fields"], rows[i]["required"])
         expected = _python_contract_reason(text)
         assert got == expected, text
+
+
+@settings(max_examples=30, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(messages(), min_size=1, max_size=30))
+def test_routing_conserves_messages_and_keeps_dead_letters_unchanged(spark, contract, texts):
+    from eventsieve.operators.route import route_to_sinks
+
+    classified = _classified(spark, contract, texts)
+    routed = route_to_sinks(classified, contract, "e5", ["id"]).collect()
+    dropped = classified.where(F.col("reason").isNull()).select("id").collect()
+    routed_ids = [r["id"] for r in routed]
+    assert len(set(routed_ids)) == len(routed_ids)
+    matched = {r["id"] for r in routed if r["sink"] == "output"}
+    dead = {r["id"] for r in routed if r["sink"] == "failure"}
+    assert len(dead) + len({r["id"] for r in dropped}) == len(texts)
+    assert matched <= {r["id"] for r in dropped}
+    for r in routed:
+        if r["sink"] == "failure":
+            assert r["value"] == texts[r["id"]]
