@@ -53,7 +53,7 @@ def state_root(spark: SparkSession) -> str:
     every executor can reach; a cluster without it is an error, because a
     machine-local folder would be lost with its machine. Only a local-mode
     session (a laptop or a test) gets a private temporary folder when the
-    setting is unset; it is recorded in the session so later jobs share it.
+    setting is unset; it becomes the session's checkpoint folder, so later jobs share it.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     try:
@@ -70,7 +70,6 @@ def state_root(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
         root = tempfile.mkdtemp(prefix="eventsieve-")
-        spark.conf.set("spark.checkpoint.dir", root)
     if not context.getCheckpointDir():
         context.setCheckpointDir(root)
     return root.rstrip("/")
