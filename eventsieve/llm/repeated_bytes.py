@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from eventsieve.llm import repeats
 from eventsieve.llm.repeats import KEYS
-from eventsieve.llm.shared import text_of, written
+from eventsieve.llm.shared import erase, text_of, written
 
 #: A window's leader is one of so many first bytes.
 AMONG = 128
@@ -39,12 +39,14 @@ def shared_suffixes(docs: DataFrame, window: int, among: int, rounds: int = 1) -
         return pd.DataFrame({"at": at} | {f"rank_{i}": u.hashes64(at + o, at + o + step - 1) for i, o in enumerate(offsets)})
 
     ranks = ", ".join(f"rank_{i} long" for i in range(len(offsets)))
-    live = written(docs.mapInPandas(repeats.per_text(ranks_of, ["text"]), f"key_id long, key_text long, at int, {ranks}"), "suffix-ranks")
+    every = live = written(docs.mapInPandas(repeats.per_text(ranks_of, ["text"]), f"key_id long, key_text long, at int, {ranks}"), "suffix-ranks")
     for k in range(rounds + 1):
         pair = [f"rank_{i}" for i in range(2**k)]
         shared = live.groupBy(pair).count().where("count > 1").select(pair)
         live = live.join(shared, pair)
-    return live.select(*KEYS, "at")
+    marks = written(live.select(*KEYS, "at"), "shared-suffixes")
+    erase(every)
+    return marks
 
 
 def cut_repeated_bytes(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", window: int = 400) -> DataFrame:
@@ -62,7 +64,7 @@ def cut_repeated_bytes(docs: DataFrame, id_column: str = "doc_id", text_column:
     docs = docs.drop("spans", "kept", *KEYS)
     texts = repeats.with_keys(docs, id_column, text_column)
     marks = shared_suffixes(texts, window, among)
-    spans = written(repeats.repeated_spans(texts, marks, repeats.bytes_of, window, among, among - 1), "byte-spans")
+    spans = repeats.repeated_spans(texts, marks, repeats.bytes_of, window, among, among - 1)
 
     @F.pandas_udf("binary")
     def kept(text: pd.Series, spans: pd.Series) -> pd.Series:

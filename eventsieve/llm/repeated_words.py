@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventsieve.llm import repeats
-from eventsieve.llm.shared import text_of, written
+from eventsieve.llm.shared import erase, text_of, written
 
 
 def difference_cover(period: int) -> tuple[int, ...]:
@@ -59,9 +59,12 @@ def cut_repeated_words(docs: DataFrame, id_column: str = "doc_id", text_column:
         return pd.DataFrame({"at": at, "name": u.hashes64(at, at + anchor - 1)})
 
     anchors = written(texts.mapInPandas(repeats.per_text(anchors_of, ["text"]), "key_id long, key_text long, at int, name long"), "anchors")
+    again = anchors.groupBy("name").count().where("count > 1").select("name")
+    marks = written(anchors.join(again, "name").select(*repeats.KEYS, "at"), "shared-anchors")
+    erase(anchors)
     # 16 bytes from a leader's start stay in the window: 8 words and the spaces between them at least
     among = min(16, window - 8)
-    found = repeats.repeated_spans(texts, repeats.repeated_marks(anchors), repeats.words_of, window, among, period - 1)
+    found = repeats.repeated_spans(texts, marks, repeats.words_of, window, among, period - 1)
 
     @F.pandas_udf("n_words long, kept string")
     def kept(text: pd.Series, spans: pd.Series) -> pd.DataFrame:
@@ -72,7 +75,7 @@ def cut_repeated_words(docs: DataFrame, id_column: str = "doc_id", text_column:
             rows.append((len(words), b" ".join(w for a, b in zip(edges[::2], edges[1::2]) for w in words[a:b]).decode()))
         return pd.DataFrame(rows, columns=["n_words", "kept"])
 
-    out = repeats.with_spans(docs, id_column, text_column, written(found, "word-spans"))
+    out = repeats.with_spans(docs, id_column, text_column, found)
     return out.withColumn("_cut", kept(text_of(text_column), "spans")).select("*", "_cut.*").drop("_cut")
 
 

@@ -12,7 +12,8 @@ windows near the marks are repeated:
    thousands of copies of a passage are settled by one count.
 3. What is left are blocks at the ends of repeated passages. Those whose leader is
    followed by the same text as another block's leader give the hash of each of their
-   windows, and so does one block of each group of equal ones. These are counted.
+   windows, and so does one block of each group of equal ones that they compete with.
+   These are counted.
 
 Hashes that decide a result have 128 bits. Counts combine before the shuffle, and
 only texts with marks are read again after the marks are known.
@@ -29,7 +30,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventsieve.llm.shared import mix, text_of, written
+from eventsieve.llm.shared import erase, mix, text_of, written
 
 KEYS = ["key_id", "key_text"]
 
@@ -118,21 +119,17 @@ def per_text(make: Callable[..., pd.DataFrame | None], columns: list[str], rows:
     return run
 
 
-def repeated_marks(marks: DataFrame) -> DataFrame:
-    """The places (``at``) whose ``name`` another place has too."""
-    again = marks.groupBy("name").count().where("count > 1").select("name")
-    return marks.join(again, "name")
-
-
 def repeated_spans(docs: DataFrame, marks: DataFrame, units: Callable[[str], Units], window: int, among: int, reach: int) -> DataFrame:
     """Per key, the unit ranges that repeated windows cover.
 
     ``docs`` comes from :func:`with_keys`. ``marks`` has a key and a unit number
     ``at``: if a window starting at unit p is repeated, a mark lies in [p, p + reach].
-    Returns the key with ``spans``, an array of (start, end), end excluded.
+    Writes and returns the key with ``spans``, an array of (start, end), end excluded.
+    ``marks`` is a written table, which is erased once it was read.
     """
     near = marks.groupBy(KEYS).agg(F.collect_set("at").alias("marks"))
     marked = written(docs.join(near, KEYS), "marked-texts")
+    erase(marks)
 
     def blocks_of(text: str, at: np.ndarray) -> pd.DataFrame | None:
         u = units(text)
@@ -152,13 +149,14 @@ def repeated_spans(docs: DataFrame, marks: DataFrame, units: Callable[[str], Uni
     kinds = ["name", "same_a", "same_b"]
     blocks = written(marked.mapInPandas(per_text(blocks_of, ["text", "marks"]), "key_id long, key_text long, first int, last int, name long, same_a long, same_b long"), "blocks")
     found = blocks.groupBy(kinds).agg(F.count("*").alias("copies"), F.min(F.struct(*KEYS, "first")).alias("speaker"))
-    rivals = found.groupBy("name").agg(F.count("*").alias("kinds"))
+    rivals = found.groupBy("name").agg(F.count("*").alias("kinds"), F.min("copies").alias("fewest"))
     known = found.join(rivals, "name").where("copies > 1 or kinds > 1")
     settled = blocks.join(known, kinds).select(
         *KEYS, "first", "last", (F.col("copies") > 1).alias("repeated"),
-        ((F.col("kinds") > 1) & (F.struct(*KEYS, "first") == F.col("speaker"))).alias("speaks"),
+        ((F.col("kinds") > 1) & (F.col("fewest") == 1) & (F.struct(*KEYS, "first") == F.col("speaker"))).alias("speaks"),
     )
     plans = written(settled.groupBy(KEYS).agg(F.collect_set(F.struct("first", "last", "repeated", "speaks")).alias("blocks")), "block-plans")
+    erase(blocks)
 
     def windows_of(text: str, blocks: np.ndarray) -> pd.DataFrame | None:
         spoken = [b for b in blocks if b["speaks"]]
@@ -180,7 +178,10 @@ def repeated_spans(docs: DataFrame, marks: DataFrame, units: Callable[[str], Uni
         return starts.map(lambda runs: cover([(r["first"], r["last"] + window) for r in runs]))
 
     merge = F.pandas_udf(joined, "array<struct<start:int,end:int>>")
-    return whole.unionByName(single).groupBy(KEYS).agg(F.collect_list(F.struct("first", "last")).alias("runs")).select(*KEYS, merge("runs").alias("spans"))
+    runs = whole.unionByName(single).groupBy(KEYS).agg(F.collect_list(F.struct("first", "last")).alias("runs"))
+    spans = written(runs.select(*KEYS, merge("runs").alias("spans")), "spans")
+    erase(marked, plans, windows)
+    return spans
 
 
 def cover(runs: list[tuple[int, int]]) -> list[dict[str, int]]:

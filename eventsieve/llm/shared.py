@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import hashlib
+from weakref import WeakKeyDictionary
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -14,6 +14,10 @@ from eventsieve.session import fresh_folder
 WHITE = " \t\n\r\x0b\f"
 
 
+#: Folders that this process made with :func:`written`.
+MADE: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+
 def written(df: DataFrame, purpose: str) -> DataFrame:
     """``df`` as a table in the shared checkpoint folder, read back from there.
 
@@ -25,7 +29,17 @@ def written(df: DataFrame, purpose: str) -> DataFrame:
     path = fresh_folder(spark, purpose)
     df.write.parquet(path)
     spark.sparkContext._jvm.System.gc()
-    return spark.read.schema(df.schema).parquet(path)
+    table = spark.read.schema(df.schema).parquet(path)
+    MADE[table] = path
+    return table
+
+
+def erase(*tables: DataFrame) -> None:
+    """Deletes tables that :func:`written` returned and that no later step reads."""
+    for table in tables:
+        context = table.sparkSession.sparkContext
+        path = context._jvm.org.apache.hadoop.fs.Path(MADE.pop(table))
+        path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def free_name(df: DataFrame, name: str) -> str:
@@ -41,10 +55,6 @@ def text_of(column: str) -> Column:
     return F.coalesce(F.col(f"`{column}`").cast("string"), F.lit(""))
 
 
-def sha256(data: bytes) -> str:
-    return hashlib.sha256(data).hexdigest()
-
-
 def mix(x: np.ndarray) -> np.ndarray:
     """Scrambled 64-bit integers (the finalizer of SplitMix64)."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
