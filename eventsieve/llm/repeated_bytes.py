@@ -39,7 +39,7 @@ def shared_suffixes(docs: DataFrame, window: int, among: int, rounds: int = 1) -
         return pd.DataFrame({"at": at} | {f"rank_{i}": u.hashes64(at + o, at + o + step - 1) for i, o in enumerate(offsets)})
 
     ranks = ", ".join(f"rank_{i} long" for i in range(len(offsets)))
-    every = live = written(docs.mapInPandas(repeats.per_text(ranks_of, ["text"]), f"key_id long, key_text long, at int, {ranks}"), "suffix-ranks")
+    every = live = written(docs.mapInPandas(repeats.per_text(ranks_of, KEYS, ["text"]), f"key_id long, key_text long, at int, {ranks}"), "suffix-ranks")
     for k in range(rounds + 1):
         pair = [f"rank_{i}" for i in range(2**k)]
         shared = live.groupBy(pair).count().where("count > 1").select(pair)

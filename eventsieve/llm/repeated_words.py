@@ -58,7 +58,7 @@ def cut_repeated_words(docs: DataFrame, id_column: str = "doc_id", text_column:
         at = at[np.isin(at % period, cover)]
         return pd.DataFrame({"at": at, "name": u.hashes64(at, at + anchor - 1)})
 
-    anchors = written(texts.mapInPandas(repeats.per_text(anchors_of, ["text"]), "key_id long, key_text long, at int, name long"), "anchors")
+    anchors = written(texts.mapInPandas(repeats.per_text(anchors_of, repeats.KEYS, ["text"]), "key_id long, key_text long, at int, name long"), "anchors")
     again = anchors.groupBy("name").count().where("count > 1").select("name")
     marks = written(anchors.join(again, "name").select(*repeats.KEYS, "at"), "shared-anchors")
     erase(anchors)

@@ -97,18 +97,18 @@ def with_keys(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     return docs.select(F.xxhash64(F.col(f"`{id_column}`").cast("string")).alias(KEYS[0]), F.xxhash64(text).alias(KEYS[1]), text.alias("text"))
 
 
-def per_text(make: Callable[..., pd.DataFrame | None], columns: list[str], rows: int = 200_000) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+def per_text(make: Callable[..., pd.DataFrame | None], keys: list[str], columns: list[str], rows: int = 200_000) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     """For ``mapInPandas``: ``make`` gets the named columns of each row and returns rows,
     to which the row's key is added. They leave in batches of about ``rows``."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held, size = [], 0
         for batch in batches:
-            for key_id, key_text, *values in zip(*(batch[c] for c in [*KEYS, *columns])):
-                found = make(*values)
+            for values in zip(*(batch[c] for c in [*keys, *columns])):
+                found = make(*values[len(keys) :])
                 if found is None or not len(found):
                     continue
-                held.append(found.assign(key_id=key_id, key_text=key_text))
+                held.append(found.assign(**dict(zip(keys, values))))
                 size += len(found)
                 if size >= rows:
                     yield pd.concat(held)
@@ -128,7 +128,7 @@ def repeated_spans(docs: DataFrame, marks: DataFrame, units: Callable[[str], Uni
     ``marks`` is a written table, which is erased once it was read.
     """
     near = marks.groupBy(KEYS).agg(F.collect_set("at").alias("marks"))
-    marked = written(docs.join(near, KEYS), "marked-texts")
+    marked = written(docs.join(near, KEYS).withColumn("no", F.monotonically_increasing_id()), "marked-texts")
     erase(marks)
 
     def blocks_of(text: str, at: np.ndarray) -> pd.DataFrame | None:
@@ -147,15 +147,15 @@ def repeated_spans(docs: DataFrame, marks: DataFrame, units: Callable[[str], Uni
         return pd.DataFrame({"first": first, "last": last, "name": u.hashes64(leads, leads + window - among), "same_a": whole[:, 0], "same_b": whole[:, 1]})
 
     kinds = ["name", "same_a", "same_b"]
-    blocks = written(marked.mapInPandas(per_text(blocks_of, ["text", "marks"]), "key_id long, key_text long, first int, last int, name long, same_a long, same_b long"), "blocks")
-    found = blocks.groupBy(kinds).agg(F.count("*").alias("copies"), F.min(F.struct(*KEYS, "first")).alias("speaker"))
+    blocks = written(marked.mapInPandas(per_text(blocks_of, ["no"], ["text", "marks"]), "no long, first int, last int, name long, same_a long, same_b long"), "blocks")
+    found = blocks.groupBy(kinds).agg(F.count("*").alias("copies"), F.min(F.struct("no", "first")).alias("speaker"))
     rivals = found.groupBy("name").agg(F.count("*").alias("kinds"), F.min("copies").alias("fewest"))
     known = found.join(rivals, "name").where("copies > 1 or kinds > 1")
     settled = blocks.join(known, kinds).select(
-        *KEYS, "first", "last", (F.col("copies") > 1).alias("repeated"),
-        ((F.col("kinds") > 1) & (F.col("fewest") == 1) & (F.struct(*KEYS, "first") == F.col("speaker"))).alias("speaks"),
+        "no", "first", "last", (F.col("copies") > 1).alias("repeated"),
+        ((F.col("kinds") > 1) & (F.col("fewest") == 1) & (F.struct("no", "first") == F.col("speaker"))).alias("speaks"),
     )
-    plans = written(settled.groupBy(KEYS).agg(F.collect_set(F.struct("first", "last", "repeated", "speaks")).alias("blocks")), "block-plans")
+    plans = written(settled.groupBy("no").agg(F.collect_set(F.struct("first", "last", "repeated", "speaks")).alias("blocks")), "block-plans")
     erase(blocks)
 
     def windows_of(text: str, blocks: np.ndarray) -> pd.DataFrame | None:
@@ -169,17 +169,18 @@ def repeated_spans(docs: DataFrame, marks: DataFrame, units: Callable[[str], Uni
         return pd.DataFrame({"at": at, "asks": asks, "same_a": whole[:, 0], "same_b": whole[:, 1]})
 
     speakers = plans.where(F.exists("blocks", lambda b: b["speaks"]))
-    windows = written(marked.join(speakers, KEYS).mapInPandas(per_text(windows_of, ["text", "blocks"]), "key_id long, key_text long, at int, asks boolean, same_a long, same_b long"), "windows")
+    windows = written(marked.join(speakers, "no").mapInPandas(per_text(windows_of, ["no"], ["text", "blocks"]), "no long, at int, asks boolean, same_a long, same_b long"), "windows")
     again = windows.groupBy("same_a", "same_b").count().where("count > 1").drop("count")
-    single = windows.where("asks").join(again, ["same_a", "same_b"]).select(*KEYS, F.col("at").alias("first"), F.col("at").alias("last"))
-    whole = plans.select(*KEYS, F.explode("blocks").alias("b")).where("b.repeated").select(*KEYS, "b.first", "b.last")
+    single = windows.where("asks").join(again, ["same_a", "same_b"]).select("no", F.col("at").alias("first"), F.col("at").alias("last"))
+    whole = plans.select("no", F.explode("blocks").alias("b")).where("b.repeated").select("no", "b.first", "b.last")
 
     def joined(starts: pd.Series) -> pd.Series:
         return starts.map(lambda runs: cover([(r["first"], r["last"] + window) for r in runs]))
 
     merge = F.pandas_udf(joined, "array<struct<start:int,end:int>>")
-    runs = whole.unionByName(single).groupBy(KEYS).agg(F.collect_list(F.struct("first", "last")).alias("runs"))
-    spans = written(runs.select(*KEYS, merge("runs").alias("spans")), "spans")
+    runs = whole.unionByName(single).groupBy("no").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
+    named = marked.select("no", *KEYS).join(runs, "no").dropDuplicates(KEYS)
+    spans = written(named.select(*KEYS, merge("runs").alias("spans")), "spans")
     erase(marked, plans, windows)
     return spans
 
