@@ -27,8 +27,8 @@ def written(df: DataFrame, purpose: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = fresh_folder(spark, purpose)
-    df.write.parquet(path)
     spark.sparkContext._jvm.System.gc()
+    df.write.option("compression", "zstd").parquet(path)
     table = spark.read.schema(df.schema).parquet(path)
     MADE[table] = path
     return table

@@ -116,7 +116,7 @@ def linked(threshold: float):
 def similar_links(lines: DataFrame, threshold: float) -> DataFrame:
     """Links between distinct lines (``line_id``, ``line``, ``buckets``)."""
     placed = lines.select("line_id", F.explode("buckets").alias("bucket"))
-    full = placed.groupBy("bucket").agg(F.count("*").alias("n"), F.sum(F.col("line_id").cast("decimal(38,0)")).alias("who")).where("n > 1")
+    full = placed.groupBy("bucket").agg(F.count("*").alias("n"), F.bit_xor("line_id").alias("who")).where("n > 1")
     full = written(full.groupBy("n", "who").agg(F.min("bucket").alias("bucket")), "buckets")  # bands that agree count once
     members = written(placed.join(full, "bucket").select("line_id", "bucket", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")), "bucket-members")
     dealt = lines.select("line_id", "line").join(members, "line_id")
