@@ -11,6 +11,7 @@ import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,9 @@ from eventsieve.session import fresh_folder
 #: A shard is closed when it has so many tokens.
 SHARD_TOKENS = 1_000_000
 #: Words whose tokens an encoder remembers.
-MOST_WORDS = 1_500_000
+MOST_WORDS = 1_000_000
+#: Words given to the tokenizer, and bytes of text handled, at a time. Both bound memory.
+WORDS_AT_ONCE, BYTES_AT_ONCE = 20_000, 12_000_000
 
 
 class Encoder:
@@ -62,10 +65,15 @@ class Encoder:
         return pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(edges), pa.py_buffer(np.ascontiguousarray(data))]), np.searchsorted(starts, offsets)
 
     def learn(self, words: pa.Array) -> None:
-        found = [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast([w.decode() for w in words.to_pylist()], add_special_tokens=False)]
+        tokens, sizes = [self.tokens], []
+        for i in range(0, len(words), WORDS_AT_ONCE):
+            part = [w.decode() for w in words[i : i + WORDS_AT_ONCE].to_pylist()]
+            found = [e.ids for e in self.tokenizer.encode_batch_fast(part, add_special_tokens=False)]
+            sizes.append(np.fromiter(map(len, found), np.int64, len(found)))
+            tokens.append(np.fromiter(chain.from_iterable(found), np.uint32, sizes[-1].sum()))
         self.words = pa.concat_arrays([self.words, words])
-        self.tokens = np.concatenate([self.tokens, *found])
-        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum([len(x) for x in found], dtype=np.int64)])
+        self.tokens = np.concatenate(tokens)
+        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(np.concatenate(sizes))])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All texts' tokens in one array, and where each text's begin, with the end."""
@@ -85,6 +93,13 @@ class Encoder:
         return self.tokens[source], ends[first]
 
 
+def parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The batch cut between rows, so that the texts (column 1) of a part are small."""
+    part = np.cumsum(pc.binary_length(batch.column(1)).to_numpy(), dtype=np.int64) // BYTES_AT_ONCE
+    edges = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(batch)]
+    return (batch.slice(a, b - a) for a, b in zip(edges, edges[1:]) if b > a)
+
+
 @lru_cache(maxsize=1)
 def encoder(definition: bytes) -> Encoder:
     return Encoder(definition)
@@ -112,7 +127,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_token: int
             lists = [pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) for x in (ids, pa.array(starts, pa.int64()))]
             return pa.record_batch([pa.array([part], pa.int32()), pa.array([number], pa.int32()), pa.array([len(every)], pa.int64()), *lists, pa.array([pack(every)], pa.binary())], names=schema.names)
 
-        for batch in batches:
+        for batch in (part for whole in batches for part in parts(whole)):
             ids, found = batch.column(0), encoder(definition).encode(batch.column(1).cast(pa.binary()))
             ends = found[1][1:]
             every = np.insert(found[0], ends, end_token)
