@@ -86,7 +86,7 @@ class Contract:
     @property
     def struct_ddl(self) -> str:
         """Spark DDL of the typed event, members in declaration order."""
-        return ", ".join(f"`{n}`: {SPARK_TYPES[t]}" for n, t in self.members)
+        return ", ".join(f"{quoted(n)}: {SPARK_TYPES[t]}" for n, t in self.members)
 
     def sample_document(self) -> str:
         """A valid message holding every member (integers as 0, strings
@@ -95,6 +95,11 @@ class Contract:
         return json.dumps({n: samples[t] for n, t in self.members})
 
 
+def quoted(name: str) -> str:
+    """A member name as a field name in a type's text."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def _in_list(col: Column, values: tuple[str, ...]) -> Column:
     return col.isin(*values)
 

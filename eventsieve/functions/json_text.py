@@ -22,9 +22,27 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+#: The longest text that a JVM can hold; JSON itself sets no limits.
+NO_LIMIT = str(2**31 - 1)
+#: Limits of Spark's JSON parser that ``from_json`` lets callers lift. Nesting stays
+#: limited to 1,000 levels: the parser calls itself for each, and a message with
+#: thousands would end the job.
+UNLIMITED = {"maxNumLen": NO_LIMIT, "maxStringLen": NO_LIMIT}
+STRICT = UNLIMITED | {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def parse(text: Column) -> Column:
+    """Variant of the text's first value, or NULL when it holds an invalid token.
+
+    Very long numbers and strings are beyond the default parser's limits, so what
+    it rejects is tried again without them.
+    """
+    return F.coalesce(F.try_parse_json(text), F.from_json(text, "variant", STRICT))
+
+
 def wrapped_parse(text: Column) -> Column:
     """Variant of ``[text]``: NULL when the text holds an invalid token."""
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    return parse(F.concat(F.lit("["), text, F.lit("]")))
 
 
 def first_element(wrapped: Column) -> Column:
@@ -45,7 +63,7 @@ def malformed_flag(text: Column, wrapped: Column, document: Column | None = None
     """
     if document is None:
         document = first_element(wrapped)
-    closing_check = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNull()
+    closing_check = parse(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNull()
     return (
         F.when(text.isNull(), F.lit(True))
         .when(document.isNull() | has_second_element(wrapped), F.lit(True))

@@ -220,11 +220,12 @@ def resent_messages(records: DataFrame) -> DataFrame:
         .select(
             utf8_text(F.col("key")).alias("_rm_key"),
             F.sha2(F.col("value"), 256).alias("_rm_digest"),
+            "topic",
             "partition",
             "offset",
         )
         .groupBy("_rm_key", "_rm_digest")
-        .agg(F.count_distinct("partition", "offset").alias("_rm_sends"))
+        .agg(F.count_distinct("topic", "partition", "offset").alias("_rm_sends"))
     )
     return sends.groupBy("_rm_key").agg(
         F.count(F.lit(1)).alias("distinct_messages"),

@@ -9,6 +9,7 @@ partitions.
 from __future__ import annotations
 
 import json
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -74,10 +75,10 @@ def offsets_to_commit(records_read: DataFrame, run_id: int) -> DataFrame:
     """Commits a run writes after draining ``records_read``: one row per
     partition read, in the columns of the commit table.
 
-    ``commit_id`` is left NULL for the commit store to assign.
+    ``commit_id`` is a hash of all that tells commits apart.
     """
     return partition_offsets(records_read).select(
-        F.lit(None).cast("bigint").alias("commit_id"),
+        F.xxhash64(F.lit(run_id), "topic", "partition", "next_offset", F.current_timestamp()).alias("commit_id"),
         F.lit(run_id).cast("bigint").alias("run_id"),
         "topic",
         "partition",
@@ -86,14 +87,13 @@ def offsets_to_commit(records_read: DataFrame, run_id: int) -> DataFrame:
     )
 
 
-def kafka_starting_offsets(starts: DataFrame, topic: str) -> str:
+def kafka_starting_offsets(starts: DataFrame, topic: str, partitions: Iterable[int] = ()) -> str:
     """``startingOffsets`` JSON that makes a Kafka source start each
     partition at its resume point; partitions without a commit start at the
-    earliest offset (-2). ``starts`` has one row per partition, so it is
-    small by construction; its size is checked before it is collected."""
-    if starts.count() > MAX_BROADCAST_PARTITIONS:
-        raise ValueError("too many partitions to resume through startingOffsets")
-    per_partition = {str(r["partition"]): int(r["start_offset"]) for r in starts.collect()}
+    earliest offset (-2). The source needs every partition of the topic, so
+    ``partitions`` names them all. ``starts`` has one row per partition, no more
+    than the JSON that the source asks for."""
+    per_partition = {str(p): -2 for p in partitions} | {str(r["partition"]): int(r["start_offset"]) for r in starts.collect()}
     return json.dumps({topic: per_partition})
 
 

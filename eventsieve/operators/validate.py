@@ -36,8 +36,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventsieve.functions.contract import Contract
+from eventsieve.functions.contract import Contract, quoted
 from eventsieve.functions.json_text import (
+    UNLIMITED,
     INTEGER_TOKEN,
     first_element,
     malformed_flag,
@@ -91,7 +92,8 @@ def _with_facts(df: DataFrame, contract: Contract, value_col: str) -> DataFrame:
     # one whole-stage-generated span; it only runs for those rare members.
     integers = [(i, n) for i, (n, t) in enumerate(contract.members) if t == "integer"]
     if integers:
-        tokens = F.from_json(F.col(value_col), "struct<" + ", ".join(f"`{n}`: string" for _, n in integers) + ">")
+        fields = ", ".join(f"{quoted(n)}: string" for _, n in integers)
+        tokens = F.from_json(F.col(value_col), f"struct<{fields}>", UNLIMITED)
         for i, name in integers:
             t = F.col(_member_type_col(i))
             df = df.withColumn(

@@ -33,6 +33,7 @@ from eventsieve.operators.route import (
     assign_tumbling_window as add_window,
     filter_by_code as keep_code,
     parse_events as typed_events,
+    route_label,
     route_messages as add_branch,
     serialize_events as to_json_events,
 )
@@ -47,7 +48,7 @@ from eventsieve.plans.job import (
     run_many_launches,
 )
 from eventsieve.session import fresh_folder, parallelism, prepare_session, state_root
-from eventsieve.sources.sinks import as_topic_records
+from eventsieve.sources.sinks import as_topic_records, publish
 from eventsieve.sources.topic import (
     decode_records as decode,
     project_values as values_only,
@@ -220,27 +221,30 @@ def assign_tumbling_window(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def sink_output(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Records published to the output topic: no key, JSON value bytes."""
+    """Publishes matches to the output topic's folder and returns its records:
+    no key, JSON value bytes."""
     routed = run_error_routing(spark, _records(spark, base_dir), standard_options(spark))
-    return as_topic_records(routed.where(F.col("sink") == "output"))
+    return as_topic_records(publish(routed.where(F.col("sink") == "output"), fresh_folder(spark, "output")))
 
 
 def sink_dead_letter(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Records published to the failure topic: no key, original text bytes."""
+    """Publishes dead letters to the failure topic's folder and returns its
+    records: no key, original text bytes."""
     routed = run_error_routing(spark, _records(spark, base_dir), standard_options(spark))
-    return as_topic_records(routed.where(F.col("sink") == "failure"))
+    return as_topic_records(publish(routed.where(F.col("sink") == "failure"), fresh_folder(spark, "failure")))
 
 
 def error_routing_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The whole job in one pass: dead letters and published matches."""
-    options = standard_options(spark)
-    return run_error_routing(spark, _records(spark, base_dir), options).select(*ROUTED)
+    """The whole job in one pass: writes dead letters and matches to their
+    topics' folders and returns what these hold."""
+    routed = run_error_routing(spark, _records(spark, base_dir), standard_options(spark))
+    return publish(routed, fresh_folder(spark, "routed")).select(*ROUTED)
 
 
 def error_routing_open_contract(spark: SparkSession, base_dir: str) -> DataFrame:
     """The job with unknown members allowed, as the plain schema allows them."""
-    options = standard_options(spark, allow_unknown=True)
-    return run_error_routing(spark, _records(spark, base_dir), options).select(*ROUTED)
+    routed = run_error_routing(spark, _records(spark, base_dir), standard_options(spark, allow_unknown=True))
+    return publish(routed, fresh_folder(spark, "routed")).select(*ROUTED)
 
 
 def resume_from_checkpoint(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -271,11 +275,29 @@ def checkpoint_offsets(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def multi_launch_routing(spark: SparkSession, base_dir: str) -> DataFrame:
-    """All accepted job starts served in one pass over the topics."""
+    """All accepted job starts served in one pass over the topics, each
+    writing to its own topics' folders; returns what these hold."""
     prepare_session(spark)
     launches = spark.read.parquet(table_path(base_dir, "job_launches"))
     routed = run_many_launches(spark, _records(spark, base_dir), launches)
-    return routed.select("run_id", "sink", "sink_topic", "topic", "partition", "offset", "value")
+    published = publish(routed, fresh_folder(spark, "launches"))
+    return published.select("run_id", "sink", "sink_topic", "topic", "partition", "offset", "value")
+
+
+def contract_comparison(spark: SparkSession, base_dir: str, old_id: int = 101, new_id: int = 106) -> DataFrame:
+    """Records whose verdict differs between two registered contracts, to
+    review a change of the contract before it is deployed. Fails before
+    reading records if either contract is missing or cannot be used."""
+    prepare_session(spark)
+    documents = spark.read.parquet(table_path(base_dir, "schema_docs"))
+    compared = decode(read_records(spark, _records(spark, base_dir), STANDARD.input_topic)).drop("key")
+    for schema_id, reason in ((old_id, "old_reason"), (new_id, "new_reason")):
+        found = documents.where(F.col("schema_id") == schema_id).first()
+        if found is None:
+            raise ValueError(f"no registered contract {schema_id}")
+        compared = classify(compared, load_contract(spark, found["document"])).drop("event").withColumnRenamed("reason", reason)
+    differs = ~F.col("old_reason").eqNullSafe(F.col("new_reason"))
+    return compared.where(differs).select("topic", "partition", "offset", "old_reason", "new_reason", "value")
 
 
 # --- reports ----------------------------------------------------------------
@@ -287,6 +309,14 @@ def route_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return count_routes(classified, STANDARD.error_code)
 
 
+def route_counts_by_window(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Records per producer, route and 120-second window of record time, to
+    see when a producer started sending broken messages."""
+    classified, _ = _messages(spark, base_dir, keep_key=True)
+    routed = classified.select("record_time", F.col("key").alias("producer_key"), route_label(STANDARD.error_code).alias("route"))
+    return add_window(routed, STANDARD.window_seconds).groupBy("window_start", "window_end", "producer_key", "route").agg(F.count("*").alias("records"))
+
+
 def window_match_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Matching events and distinct producers per 120-second window."""
     classified, contract = _messages(spark, base_dir, keep_key=True)
@@ -388,7 +418,7 @@ def tap_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     paths = StreamPaths.fresh(spark, "tap")
     query = start_tap_stream(_stream_source(spark, base_dir), paths)
     query.awaitTermination()
-    for batch_id, rows in tap_counts(query):
+    for batch_id, rows in tap_counts(spark, paths):
         print(f"tap batch {batch_id}: {rows} rows")
     return read_tap(spark, paths)
 

@@ -141,7 +141,9 @@ def resume_and_commit(
     prepare_session(spark)
     state_root(spark)
     contract = load_contract(spark, options.contract_document)
-    commits = _read_commits(spark, [p for p in (history_path, commits_path) if p is not None])
+    commits = _read_commits(spark, commits_path)
+    if history_path is not None:
+        commits = commits.unionByName(spark.read.schema(COMMIT_SCHEMA).parquet(history_path))
     starts = resume_points(commits, run_id, options.input_topic).checkpoint(eager=True)
     records = from_resume_points(read_topic(spark, dump_path, options.input_topic), starts)
     routed = route_job(records, options, contract)
@@ -157,16 +159,14 @@ COMMIT_SCHEMA = (
 )
 
 
-def _read_commits(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Union of the commit tables that exist among ``paths`` (a store that
-    has not been written yet is simply empty)."""
-    found = spark.createDataFrame([], COMMIT_SCHEMA)
-    for path in paths:
-        try:
-            found = found.unionByName(spark.read.schema(COMMIT_SCHEMA).parquet(path))
-        except AnalysisException:
-            continue
-    return found
+def _read_commits(spark: SparkSession, path: str) -> DataFrame:
+    """The store this job appends to; empty if it has not been written yet."""
+    try:
+        return spark.read.schema(COMMIT_SCHEMA).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], COMMIT_SCHEMA)
 
 
 def run_many_launches(

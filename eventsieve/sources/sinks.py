@@ -36,3 +36,10 @@ def write_topic_folders(df: DataFrame, root: str) -> None:
     The folder must not exist yet; nothing already there is replaced.
     """
     df.write.mode("errorifexists").partitionBy("sink_topic").parquet(root)
+
+
+def publish(df: DataFrame, root: str) -> DataFrame:
+    """Write routed rows as :func:`write_topic_folders` does and return what
+    the folders then hold."""
+    write_topic_folders(df, root)
+    return df.sparkSession.read.schema(df.schema).parquet(root).select(df.columns)

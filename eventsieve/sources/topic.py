@@ -103,12 +103,13 @@ def kafka_source_options(
     max_offsets_per_trigger: int | None = None,
     starting_offsets: str = "earliest",
     min_partitions: int | None = None,
+    fail_on_data_loss: bool = True,
 ) -> dict[str, str]:
     """Options for ``readStream.format("kafka")`` that read ``topic`` from
     its earliest offset, or from per-partition ``starting_offsets`` JSON
     when resuming. No consumer group is committed to the broker: progress
-    lives in the query's checkpoint. Offsets removed by retention are
-    skipped rather than failing the query.
+    lives in the query's checkpoint. Records lost before they were read fail
+    the query, unless ``fail_on_data_loss`` is off.
 
     ``min_partitions`` lets Spark cut a large topic partition into several
     offset ranges, each its own task, so a hot partition is read and
@@ -118,7 +119,7 @@ def kafka_source_options(
         "kafka.bootstrap.servers": servers,
         "subscribe": topic,
         "startingOffsets": starting_offsets,
-        "failOnDataLoss": "false",
+        "failOnDataLoss": str(fail_on_data_loss).lower(),
     }
     if max_offsets_per_trigger:
         options["maxOffsetsPerTrigger"] = str(max_offsets_per_trigger)

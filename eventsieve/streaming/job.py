@@ -17,7 +17,7 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -156,26 +156,28 @@ def latest_counts(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     )
 
 
+TAP_SCHEMA = "batch_id BIGINT, attempt STRING, rows BIGINT"
+
+
 def start_tap_stream(source: DataFrame, paths: StreamPaths, sample_rows: int = 20) -> StreamingQuery:
     """Pass message texts through unchanged, reporting each micro-batch.
 
-    The row count of each batch is an observed metric (computed while the
-    rows go by, no extra pass) and is logged with the batch id; a sample of
-    at most ``sample_rows`` rows is printed. The rows themselves are written
-    to ``paths.sinks/tap``, each attempt of a batch into a new folder, so a
-    retry never overwrites anything; :func:`read_tap` keeps one attempt per
-    batch.
+    The rows of a batch are counted while they are written to
+    ``paths.sinks/tap``, each attempt into a new folder, so a retry never
+    overwrites anything. Only then is the attempt entered, with its count, in
+    ``paths.sinks/tap-batches``; what an attempt left that did not get so far is
+    never read. A sample of at most ``sample_rows`` rows is printed.
     """
-    values = project_values(decode_records(source)).observe(
-        "tap", F.count(F.lit(1)).alias("rows")
-    )
+    values = project_values(decode_records(source))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        folder = f"{paths.sinks}/tap/batch_id={batch_id}/attempt={uuid.uuid4().hex}"
-        batch.write.parquet(folder)
-        # The sample is read back from the written batch, so the observed
-        # count covers the one pass that wrote it.
-        print(f"tap batch {batch_id}: sample of at most {sample_rows} rows")
+        attempt, seen = uuid.uuid4().hex, Observation()
+        folder = f"{paths.sinks}/tap/batch_id={batch_id}/attempt={attempt}"
+        batch.observe(seen, F.count(F.lit(1)).alias("rows")).write.parquet(folder)
+        rows = seen.get["rows"]
+        done = batch.sparkSession.createDataFrame([(batch_id, attempt, rows)], TAP_SCHEMA)
+        done.coalesce(1).write.mode("append").parquet(f"{paths.sinks}/tap-batches")
+        print(f"tap batch {batch_id}: {rows} rows, of which at most {sample_rows}:")
         batch.sparkSession.read.parquet(folder).show(sample_rows, truncate=80)
 
     return (
@@ -186,27 +188,19 @@ def start_tap_stream(source: DataFrame, paths: StreamPaths, sample_rows: int = 2
     )
 
 
-def tap_counts(query: StreamingQuery) -> list[tuple[int, int]]:
-    """(batch id, rows) of every micro-batch the tap saw, from its progress."""
-    out = []
-    for progress in query.recentProgress:
-        metrics = progress.observedMetrics.get("tap") if progress.observedMetrics else None
-        if metrics is not None:
-            out.append((progress.batchId, metrics["rows"]))
-    return out
+def tap_batches(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """One complete attempt of each micro-batch: batch_id, attempt, rows."""
+    done = spark.read.schema(TAP_SCHEMA).parquet(f"{paths.sinks}/tap-batches")
+    return done.groupBy("batch_id").agg(F.min_by("attempt", "attempt").alias("attempt"), F.min_by("rows", "attempt").alias("rows"))
 
 
-def read_tap(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    """The rows the tap passed on: one complete attempt per micro-batch.
+def tap_counts(spark: SparkSession, paths: StreamPaths) -> list[tuple[int, int]]:
+    """(batch id, rows) of every micro-batch that the tap passed on."""
+    return [(r["batch_id"], r["rows"]) for r in tap_batches(spark, paths).orderBy("batch_id").collect()]
 
-    A write becomes visible only when its job commits, so every visible
-    attempt is whole; a batch retried after a crash keeps its first one.
-    """
+
+def read_tap(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """The rows the tap passed on: one complete attempt per micro-batch."""
     rows = spark.read.parquet(f"{paths.sinks}/tap")
-    chosen = rows.groupBy("batch_id").agg(F.min("attempt").alias("_chosen"))
-    kept = rows.join(
-        F.broadcast(chosen),
-        (rows["batch_id"] == chosen["batch_id"]) & (rows["attempt"] == chosen["_chosen"]),
-        "left_semi",
-    )
+    kept = rows.join(tap_batches(spark, paths), ["batch_id", "attempt"], "left_semi")
     return kept.select("topic", "partition", "offset", "record_time", "value")

@@ -5,6 +5,7 @@ import re
 
 from conftest import table_dir
 from eventsieve.plans import catalog
+from eventsieve.plans.job import run_error_routing, run_many_launches
 
 
 def _plan(df):
@@ -16,7 +17,8 @@ def _exchanges(plan):
 
 
 def test_routing_job_parses_once_and_never_shuffles_by_key(spark):
-    plan = _plan(catalog.error_routing_job(spark, table_dir("sf0.01")))
+    dump = f"{table_dir('sf0.01')}/topic_records.parquet"
+    plan = _plan(run_error_routing(spark, dump, catalog.standard_options(spark)))  # what the sinks are written from
     # One parse of every message, plus the one kept for texts containing ']'.
     assert plan.count("parseJson(") == 2
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
@@ -60,7 +62,8 @@ def test_resume_and_multi_launch_broadcast_their_small_side(spark):
     resumed = run_resumed_routing(
         spark, f"{base}/topic_records.parquet", resume_points(commits, 7000000001, "err-events"), options
     )
-    for name, df in (("resume", resumed), ("multi_launch", catalog.multi_launch_routing(spark, base))):
+    launches = run_many_launches(spark, f"{base}/topic_records.parquet", spark.read.parquet(f"{base}/job_launches.parquet"))
+    for name, df in (("resume", resumed), ("multi_launch", launches)):
         df.collect()
         plan = _plan(df)
         assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan, name
