@@ -66,23 +66,39 @@ def with_buckets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def links_within(lines: list[str], threshold: float) -> Iterator[tuple[int, int]]:
-    """Pairs of positions that connect all lines whose similarity reaches ``threshold``."""
+    """Pairs of positions that connect all lines whose similarity reaches ``threshold``.
+
+    A line that is similar to another has one of the other's rarest shingles, as many as
+    it may lack and one more. Only lines that have one of them are compared in full.
+    """
     hashed, starts = shingles(lines)
     sets = [np.unique(x) for x in np.split(hashed, starts[1:])]
     sizes = np.array([len(s) for s in sets])
-    _, shingle = np.unique(np.concatenate(sets), return_inverse=True)
-    order = np.argsort(shingle, kind="stable")
-    owners = np.repeat(np.arange(len(lines)), sizes)[order]
-    edges = np.concatenate(([0], np.cumsum(np.bincount(shingle))))
-    own = np.split(shingle, np.cumsum(sizes)[:-1])
-    left = np.ones(len(lines), bool)
+    _, shingle, often = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    order = np.argsort(often, kind="stable")
+    shingle, often = np.argsort(order)[shingle], often[order]  # shingles are now numbered from the rarest on
+    own = [np.sort(x) for x in np.split(shingle, np.cumsum(sizes)[:-1])]
+    owners = np.repeat(np.arange(len(lines)), sizes)[np.argsort(shingle, kind="stable")]
+    ends = np.cumsum(often)
+    may_lack = np.floor(sizes * (1 - threshold) + 1e-6).astype(np.int64)
+    left, held = np.ones(len(lines), bool), np.zeros(len(often), bool)
     while left.any():
         root = int(np.argmax(left))
         left[root], queue = False, [root]
         while queue and left.any():
             line = queue.pop()
-            common = np.bincount(np.concatenate([owners[edges[s] : edges[s + 1]] for s in own[line]]), minlength=len(lines))
-            near = np.flatnonzero(left & (common >= threshold * (sizes + sizes[line] - common)))
+            seen = np.zeros(len(lines), bool)
+            rare = own[line][: may_lack[line] + 1]
+            counts = often[rare]
+            seen[owners[np.repeat(ends[rare] - np.cumsum(counts), counts) + np.arange(counts.sum())]] = True
+            others = np.flatnonzero(seen & left)
+            if not len(others):
+                continue
+            held[own[line]] = True
+            firsts = np.cumsum(sizes[others]) - sizes[others]
+            common = np.add.reduceat(held[np.concatenate([own[x] for x in others])], firsts, dtype=np.int64)
+            held[own[line]] = False
+            near = others[common >= threshold * (sizes[others] + sizes[line] - common)]
             left[near] = False
             queue.extend(near.tolist())
             yield from ((root, x) for x in near.tolist())
@@ -132,21 +148,23 @@ def repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str
     Lines are compared without white space at their ends; those without any other
     character don't count. Of all lines that are linked, by equality or a Jaccard
     similarity of at least ``threshold``, the first in the document with the least id
-    stays. Rows that share an id lose the same lines. Distinct lines are told apart by
+    stays (a missing id counts as the largest). Rows that share an id lose the same lines. Distinct lines are told apart by
     64-bit hashes.
     """
     pieces = F.transform(F.split(text_of(text_column), "\n"), lambda x: F.btrim(x, F.lit(WHITE)))
     rows = docs.select(F.col(f"`{id_column}`").alias("id"), pieces.alias("lines"))
     lines = rows.select("id", F.posexplode("lines").alias("no", "line")).where("line <> ''").withColumn("line_id", F.xxhash64("line"))
-    distinct = lines.groupBy("line_id").agg(F.first("line").alias("line"), F.min(F.struct("id", "no")).alias("first"), F.count("*").alias("copies"))
+    distinct = lines.groupBy("line_id", "line").agg(F.min("id").alias("first"), F.count("*").alias("copies"))
     schema = T.StructType([*distinct.schema, T.StructField("buckets", T.ArrayType(T.LongType()))])
     distinct = written(distinct.mapInPandas(with_buckets, schema), "distinct-lines")
     roots = components(similar_links(distinct, threshold))
     named = distinct.select("line_id", "first", "copies").join(roots, distinct.line_id == roots.node, "left")
     named = written(named.where("copies > 1 or root is not null").select("line_id", "first", F.coalesce("root", "line_id").alias("root")), "line-components")
     stays = named.groupBy("root").agg(F.min("first").alias("stays"))
-    found = lines.select("id", "no", "line_id").join(named.join(stays, "root").select("line_id", "stays"), "line_id")
-    gone = found.where(~F.struct("id", "no").eqNullSafe(F.col("stays"))).groupBy("id").agg(F.sort_array(F.collect_set("no")).alias("removed"))
+    found = lines.select("id", "no", "line_id").join(named.join(stays, "root").select("line_id", "root", "stays"), "line_id")
+    groups = found.repartition("id").groupBy("id", "root", "stays").agg(F.sort_array(F.collect_set("no")).alias("lines"))
+    others = F.when(F.col("id").eqNullSafe(F.col("stays")), F.slice("lines", F.lit(2), F.size("lines"))).otherwise(F.col("lines"))
+    gone = groups.select("id", others.alias("lines")).groupBy("id").agg(F.sort_array(F.flatten(F.collect_list("lines"))).alias("removed"))
     counted = rows.select("id", F.size(F.filter("lines", lambda x: x != "")).cast("long").alias("n_lines"))
     out = counted.join(gone.withColumnRenamed("id", "gone_id"), F.col("id").eqNullSafe(F.col("gone_id")), "left")
     return out.select(F.col("id").alias(id_column), "n_lines", F.coalesce("removed", F.array().cast("array<int>")).alias("removed"))
