@@ -7,7 +7,8 @@
 
 The four job options are checked at the entry point, before any data is
 read; ``--runner`` is accepted and ignored. The remaining options say where
-the data lives and are not part of the job's own command line.
+the data lives and are not part of the job's own command line. With
+``--kafka`` the job always runs as a stream.
 """
 
 from __future__ import annotations
@@ -18,8 +19,8 @@ from pyspark.sql import SparkSession
 
 from eventsieve.operators.launch import LaunchError, parse_launch
 from eventsieve.plans.job import JobOptions, run_error_routing
-from eventsieve.session import prepare_session, state_root
-from eventsieve.sources.sinks import as_topic_records, write_kafka, write_topic_folders
+from eventsieve.session import parallelism, prepare_session, state_root
+from eventsieve.sources.sinks import write_topic_folders
 from eventsieve.sources.topic import read_kafka_stream, read_topic_stream
 from eventsieve.streaming.job import StreamPaths, start_routing_stream
 
@@ -47,6 +48,9 @@ def main(argv: list[str]) -> int:
     except LaunchError as err:
         print(err, file=sys.stderr)
         return 2
+    if not (where.get("source") or where.get("kafka")):
+        print("name the records to read with --source or --kafka", file=sys.stderr)
+        return 2
     options = JobOptions.from_launch(launch)
     root = state_root(spark)
     sinks = where.get("sinks", f"{root}/sinks/{options.output_topic}")
@@ -54,7 +58,7 @@ def main(argv: list[str]) -> int:
     kafka = where.get("kafka")
     if "stream" in where or kafka:
         if kafka:
-            source = read_kafka_stream(spark, options.input_topic, servers=kafka)
+            source = read_kafka_stream(spark, options.input_topic, servers=kafka, min_partitions=parallelism(spark))
         else:
             source = read_topic_stream(spark, where["source"], options.input_topic)
         query = start_routing_stream(
@@ -62,11 +66,7 @@ def main(argv: list[str]) -> int:
         )
         query.awaitTermination()
         return 0
-    routed = run_error_routing(spark, where["source"], options)
-    if kafka:
-        write_kafka(as_topic_records(routed), kafka)
-    else:
-        write_topic_folders(routed, sinks)
+    write_topic_folders(run_error_routing(spark, where["source"], options), sinks)
     return 0
 
 

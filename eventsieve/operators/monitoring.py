@@ -6,21 +6,21 @@ row per (topic, partition) and code spellings on one row per spelling.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventsieve.functions.casefold import folded
 from eventsieve.sources.topic import utf8_text
 
-# Above this many (run, partition) rows the commit side of the lag join is
-# shuffled instead of broadcast.
-MAX_BROADCAST_COMMITS = 1_000_000
+# Offsets per block: the largest group that is ordered or compared with
+# commits one by one, however large a partition grows.
+BLOCK_OFFSETS = 1 << 16
 
-# Offsets per block when looking for late records: the largest group one
-# task sorts, however large a partition grows.
-LATE_BLOCK_OFFSETS = 1 << 16
-# Above this many blocks the per-block maxima are joined by a shuffle.
-MAX_BROADCAST_BLOCKS = 2_000_000
+
+def offset_block(offset: str, block_offsets: int) -> Column:
+    """Number of the block of ``block_offsets`` offsets that an offset lies in."""
+    size = F.lit(block_offsets).cast("bigint")
+    return ((F.col(offset) - F.pmod(F.col(offset), size)) / size).cast("bigint")
 
 
 def latest_commits(commits: DataFrame) -> DataFrame:
@@ -32,26 +32,29 @@ def latest_commits(commits: DataFrame) -> DataFrame:
     )
 
 
-def consumer_lag(records: DataFrame, commits: DataFrame) -> DataFrame:
+def consumer_lag(records: DataFrame, commits: DataFrame, block_offsets: int = BLOCK_OFFSETS) -> DataFrame:
     """Per run and partition it committed: the topic's next offset, the
     run's committed offset, and how many distinct records remain unread.
 
     Records are first reduced to their distinct offsets per partition
-    (copies count once). The commit table has one row per (run, topic,
-    partition); it is broadcast after its size is checked and joined on
-    (topic, partition), so the remaining-records count is a single
-    aggregation over the distinct offsets without moving them twice.
+    (copies count once), and these are counted per block. Blocks above a
+    commit are added up whole; single offsets are compared only with the
+    commits that lie in their own block.
     """
-    offsets = records.select("topic", "partition", "offset").distinct()
+    place = ["topic", "partition"]
+    offsets = records.select(*place, "offset", offset_block("offset", block_offsets).alias("_block")).distinct()
+    blocks = offsets.groupBy(*place, "_block").agg(F.count("*").alias("_unread"), F.max("offset").alias("_last"))
+    ends = blocks.groupBy(*place).agg((F.max("_last") + 1).alias("end_offset"))
     latest = latest_commits(commits)
-    if latest.count() <= MAX_BROADCAST_COMMITS:
-        latest = F.broadcast(latest)
-    ends = offsets.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("end_offset"))
-    remaining = (
-        offsets.join(latest, ["topic", "partition"])
-        .groupBy("run_id", "topic", "partition")
-        .agg(F.count_if(F.col("offset") >= F.col("committed_offset")).alias("records_behind"))
+    placed = latest.withColumn("_commit_block", offset_block("committed_offset", block_offsets))
+    above = placed.join(blocks, place).where("_block > _commit_block").select("run_id", *place, "_unread")
+    within = (
+        placed.withColumnRenamed("_commit_block", "_block")
+        .join(offsets, [*place, "_block"])
+        .where("offset >= committed_offset")
+        .select("run_id", *place, F.lit(1).cast("bigint").alias("_unread"))
     )
+    remaining = above.union(within).groupBy("run_id", *place).agg(F.sum("_unread").alias("records_behind"))
     return (
         latest.join(ends, ["topic", "partition"], "left")
         .join(remaining, ["run_id", "topic", "partition"], "left")
@@ -92,7 +95,7 @@ def code_spellings(events: DataFrame, code_col: str = "errorCode") -> DataFrame:
 def late_records(
     records: DataFrame,
     min_late_seconds: float = 60.0,
-    block_offsets: int = LATE_BLOCK_OFFSETS,
+    block_offsets: int = BLOCK_OFFSETS,
 ) -> DataFrame:
     """Records whose record time is older than the latest record time of an
     earlier offset in the same partition, by more than ``min_late_seconds``.
@@ -104,17 +107,16 @@ def late_records(
     A running maximum over a whole partition would sort a hot partition in
     one task. Instead offsets are cut into blocks of ``block_offsets``: the
     newest time of every earlier block comes from a small table of per-block
-    maxima (one row per block, checked before it is broadcast), and only the
+    maxima (one row per block), and only the
     offsets inside a block are ordered together. No task ever holds more
     than one block.
     """
-    size = F.lit(block_offsets).cast("bigint")
     rows = records.select(
         "topic",
         "partition",
         "offset",
         F.col("timestamp").alias("record_time"),
-        ((F.col("offset") - F.pmod(F.col("offset"), size)) / size).cast("bigint").alias("_block"),
+        offset_block("offset", block_offsets).alias("_block"),
     )
     block_max = rows.groupBy("topic", "partition", "_block").agg(F.max("record_time").alias("_block_max"))
     earlier_blocks = Window.partitionBy("topic", "partition").orderBy("_block").rowsBetween(
@@ -126,8 +128,6 @@ def late_records(
         F.col("_block").alias("_b_block"),
         F.max("_block_max").over(earlier_blocks).alias("_before_block"),
     )
-    if before_block.count() <= MAX_BROADCAST_BLOCKS:
-        before_block = F.broadcast(before_block)
 
     in_block = Window.partitionBy("topic", "partition", "_block").orderBy("offset")
     earlier_in_block = in_block.rangeBetween(Window.unboundedPreceding, -1)

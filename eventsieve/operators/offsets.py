@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 # Above this many partitions the resume table is joined by a shuffle instead
 # of being broadcast to every task.
 MAX_BROADCAST_PARTITIONS = 200_000
+# Up to this many partitions, resume points are a filter instead of a join.
+MAX_FILTERED_PARTITIONS = 100
 
 
 def partition_offsets(records: DataFrame) -> DataFrame:
@@ -53,11 +55,19 @@ def from_resume_points(records: DataFrame, starts: DataFrame) -> DataFrame:
 
     A partition without a commit is read whole, as is one whose start lies
     below its earliest remaining offset (the rest was removed by retention).
-    The start table has one row per partition; it is broadcast after its
-    size is checked, so the records are never shuffled. Beyond the bound the
-    join falls back to a shuffle, where adaptive execution splits a hot
-    partition.
+    The start table has one row per partition. The starts of a few
+    partitions become a filter, which the scan uses to skip what was read
+    before. More starts are joined: broadcast after their size is checked, so
+    the records are never shuffled, and beyond that bound by a shuffle, where
+    adaptive execution splits a hot partition.
     """
+    starts = starts.where("start_offset is not null")
+    few = starts.select("topic", "partition", "start_offset").limit(MAX_FILTERED_PARTITIONS + 1).collect()
+    if len(few) <= MAX_FILTERED_PARTITIONS:
+        for topic, partition, start in few:
+            elsewhere = (F.col("topic") != topic) | F.col("partition").isNull() | (F.col("partition") != partition)
+            records = records.where(elsewhere | (F.col("offset") >= start))
+        return records
     starts = starts.select(
         F.col("topic").alias("_rp_topic"),
         F.col("partition").alias("_rp_partition"),

@@ -300,6 +300,35 @@ def contract_comparison(spark: SparkSession, base_dir: str, old_id: int = 101, n
     return compared.where(differs).select("topic", "partition", "offset", "old_reason", "new_reason", "value")
 
 
+def dead_letter_replay(spark: SparkSession, base_dir: str, run_id: int = 7000000001, enforced_id: int = 101) -> DataFrame:
+    """Dead letters of a run that a newer registered contract accepts, to
+    decide whether a contract change can drain the failure topic.
+
+    One row per dead letter and accepting contract; ``reason`` is why the run
+    rejected it. Newer contracts that cannot be used are left out. Fails
+    before reading records if the run never started or the enforced contract
+    is missing.
+    """
+    prepare_session(spark)
+    launches = spark.read.parquet(table_path(base_dir, "job_launches")).where(F.col("run_id") == run_id)
+    launch = check_launches(launches).where("accepted").first()
+    documents = analyse_documents(spark.read.parquet(table_path(base_dir, "schema_docs")))
+    enforced = documents.where(F.col("schema_id") == enforced_id).first()
+    if launch is None or enforced is None:
+        raise ValueError(f"run {run_id} never started, or contract {enforced_id} is not registered")
+    newer = documents.where(F.col("usable") & (F.col("registered_at") > F.lit(enforced["registered_at"]))).collect()
+    records = decode(read_records(spark, _records(spark, base_dir), launch["input_topic"])).drop("key")
+    dead = classify(records, load_contract(spark, enforced["document"])).drop("event")
+    dead = dead.where(F.col("reason").isNotNull()).withColumnRenamed("reason", "rejected_for")
+    accepted_by = F.array().cast("array<bigint>")
+    for contract in newer:
+        verdict = f"reason_{contract['schema_id']}"
+        dead = classify(dead, load_contract(spark, contract["document"])).drop("event").withColumnRenamed("reason", verdict)
+        accepts = F.when(F.col(verdict).isNull(), F.array(F.lit(contract["schema_id"]).cast("bigint")))
+        accepted_by = F.concat(accepted_by, F.coalesce(accepts, F.array().cast("array<bigint>")))
+    return dead.select(F.explode(accepted_by).alias("schema_id"), "topic", "partition", "offset", F.col("rejected_for").alias("reason"), "value")
+
+
 # --- reports ----------------------------------------------------------------
 
 

@@ -29,6 +29,10 @@ def test_bad_command_line_stops_before_reading(spark):
     assert main(["errorCode=e503", "--inputTopic=a", "--outputTopic=b", "--failureTopic=c", f"--source={missing}"]) == 2
 
 
+def test_start_without_records_to_read(spark):
+    assert main(["--errorCode=e503", "--inputTopic=a", "--outputTopic=b", "--failureTopic=c"]) == 2
+
+
 def test_stream_start_drains_the_folder(spark):
     sinks = tempfile.mkdtemp() + "/sinks"
     checkpoint = tempfile.mkdtemp() + "/checkpoint"

@@ -58,3 +58,17 @@ def test_contracts_compared_with_themselves_and_each_other(spark):
     assert changed and all(r.old_reason == verdicts[r.topic, r.partition, r.offset] != r.new_reason for r in changed)
     with pytest.raises(ValueError):
         catalog.contract_comparison(spark, base, 101, -1)
+
+
+def test_dead_letters_that_newer_contracts_accept(spark):
+    base = table_dir("sf0.001")
+    got = catalog.dead_letter_replay(spark, base).select("schema_id", "topic", "partition", "offset", "reason").collect()
+    registered = {r["schema_id"]: r["registered_at"] for r in spark.read.parquet(f"{base}/schema_docs.parquet").collect()}
+    usable = [r["schema_id"] for r in catalog.contract_load(spark, base).where("usable").collect()]
+    expected = []
+    for newer in usable:
+        if registered[newer] > registered[101]:
+            changed = catalog.contract_comparison(spark, base, 101, newer).where("old_reason is not null and new_reason is null")
+            expected += [(newer, r["topic"], r["partition"], r["offset"], r["old_reason"]) for r in changed.collect()]
+    assert expected and sorted(map(tuple, got)) == sorted(expected)
+    assert not {r["reason"] for r in got} & {"malformed", "not_object"}

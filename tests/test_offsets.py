@@ -6,9 +6,9 @@ import tempfile
 from pyspark.sql import functions as F
 
 from conftest import table_dir
-from eventsieve.operators.offsets import kafka_starting_offsets, resume_points
+from eventsieve.operators.offsets import from_resume_points, kafka_starting_offsets, resume_points
 from eventsieve.plans.job import JobOptions, resume_and_commit
-from eventsieve.sources.topic import kafka_source_options
+from eventsieve.sources.topic import kafka_source_options, read_topic
 
 OPTIONS = JobOptions("e503", "err-events", "err-503", "err-dead")
 
@@ -49,3 +49,17 @@ def test_kafka_starting_offsets(spark):
     assert options["startingOffsets"] == text and options["subscribe"] == "err-events"
     assert options["maxOffsetsPerTrigger"] == "1000"
     assert kafka_source_options("t")["startingOffsets"] == "earliest"
+
+
+def test_resume_points_reach_the_scan(spark):
+    records = read_topic(spark, f"{table_dir('sf0.001')}/topic_records.parquet", "err-events")
+    start = records.where("partition = 0").agg(F.max("offset")).first()[0]
+    starts = spark.createDataFrame([("err-events", 0, start), ("err-events", 1, None)], "topic string, partition int, start_offset long")
+    resumed = from_resume_points(records, starts)
+    shown = spark.conf.get("spark.sql.maxMetadataStringLength")
+    spark.conf.set("spark.sql.maxMetadataStringLength", "2000")
+    plan = resumed._jdf.queryExecution().executedPlan().toString()
+    spark.conf.set("spark.sql.maxMetadataStringLength", shown)
+    assert f"GreaterThanOrEqual(offset,{start})" in plan.split("PushedFilters")[1]
+    expected = records.where((F.col("partition") != 0) | (F.col("offset") >= start)).count()
+    assert resumed.count() == expected
