@@ -37,11 +37,19 @@ from eventsieve.operators.route import (
     route_messages as add_branch,
     serialize_events as to_json_events,
 )
+from eventsieve.operators.triage import (
+    error_groups as group_errors,
+    error_incidents as join_incidents,
+    unclaimed_events as unclaimed_of,
+)
 from eventsieve.operators.validate import classify, flag_malformed as add_malformed_flag, violations
 from eventsieve.operators.validate import schema_verdict as add_schema_verdict
+from eventsieve.plans.archive import load_archive, read_archive
 from eventsieve.plans.job import (
+    PROVENANCE,
     SINK_COLUMNS,
     JobOptions,
+    classified_messages,
     load_messages,
     resume_and_commit,
     run_error_routing,
@@ -329,9 +337,46 @@ def dead_letter_replay(spark: SparkSession, base_dir: str, run_id: int = 7000000
     return dead.select(F.explode(accepted_by).alias("schema_id"), "topic", "partition", "offset", F.col("rejected_for").alias("reason"), "value")
 
 
+def event_archive(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The input topic landed as a dated archive, with rejected records in
+    quarantine; returns what both hold after the load."""
+    records = read_topic(spark, base_dir)
+    folder = fresh_folder(spark, "archive")
+    load_archive(records, load_contract(spark), folder)
+    return read_archive(spark, folder).drop("store")
+
+
 # --- reports ----------------------------------------------------------------
 
 
+def _distinct_events(spark: SparkSession, base_dir: str, topic: str | None = None) -> DataFrame:
+    """Valid events with their producer, each record once."""
+    contract = load_contract(prepare_session(spark))
+    records = read_records(spark, _records(spark, base_dir), topic)
+    classified = classified_messages(records, contract, keep_key=True).withColumnRenamed("key", "producer_key")
+    events = typed_events(classified, contract, [*PROVENANCE, "producer_key", "record_time"])
+    return events.drop("timestamp", "moreInfo").dropDuplicates(PROVENANCE)
+
+
+def error_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Recurring problems of the input topic by code and message pattern:
+    their size, spread and first and last sighting, for triage."""
+    return group_errors(_distinct_events(spark, base_dir, STANDARD.input_topic))
+
+
+def error_incidents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each producer's events of one code joined into incidents, so that
+    on-call staff see outages instead of single messages."""
+    return join_incidents(_distinct_events(spark, base_dir, STANDARD.input_topic))
+
+
+def unclaimed_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Valid events of all topics that no accepted job start publishes, by
+    topic and code: codes that silently go nowhere."""
+    launches = launch_options_check(spark, base_dir).where("accepted")
+    return unclaimed_of(_distinct_events(spark, base_dir), launches)
+
+
 def route_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """How one run splits its input: published, dropped, dead by reason."""
     classified, _ = _messages(spark, base_dir)
@@ -460,5 +505,6 @@ __all__ = [
     "checkpoint_offsets", "multi_launch_routing", "route_counts", "window_match_counts",
     "dead_letters_by_producer", "dead_letter_sample", "invalid_utf8_records", "error_routing_stream",
     "replay_from_earliest", "route_counts_stream", "tap_stream", "read_sinks", "consumer_lag",
-    "code_spellings", "late_records", "resent_messages",
+    "code_spellings", "late_records", "resent_messages", "event_archive", "error_groups",
+    "error_incidents", "unclaimed_events",
 ]

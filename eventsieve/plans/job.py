@@ -13,7 +13,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +23,7 @@ from eventsieve.operators.offsets import from_resume_points, offsets_to_commit,
 from eventsieve.operators.route import event_json, route_to_sinks
 from eventsieve.operators.validate import classify
 from eventsieve.session import prepare_session, state_root
+from eventsieve.sources.sinks import read_appended
 from eventsieve.sources.topic import decode_records, read_topic, read_topics, spread
 
 # Columns of every routed row.
@@ -141,7 +141,7 @@ def resume_and_commit(
     prepare_session(spark)
     state_root(spark)
     contract = load_contract(spark, options.contract_document)
-    commits = _read_commits(spark, commits_path)
+    commits = read_appended(spark, commits_path, COMMIT_SCHEMA)
     if history_path is not None:
         commits = commits.unionByName(spark.read.schema(COMMIT_SCHEMA).parquet(history_path))
     starts = resume_points(commits, run_id, options.input_topic).checkpoint(eager=True)
@@ -159,16 +159,6 @@ COMMIT_SCHEMA = (
 )
 
 
-def _read_commits(spark: SparkSession, path: str) -> DataFrame:
-    """The store this job appends to; empty if it has not been written yet."""
-    try:
-        return spark.read.schema(COMMIT_SCHEMA).parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], COMMIT_SCHEMA)
-
-
 def run_many_launches(
     spark: SparkSession,
     dump_path: str,

@@ -10,7 +10,8 @@ streams use Spark's file sink.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventsieve.sources.topic import DEFAULT_SERVERS
@@ -43,3 +44,15 @@ def publish(df: DataFrame, root: str) -> DataFrame:
     the folders then hold."""
     write_topic_folders(df, root)
     return df.sparkSession.read.schema(df.schema).parquet(root).select(df.columns)
+
+
+def read_appended(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A table that a job appends to, its columns in the order of ``schema``;
+    empty if it has not been written yet."""
+    empty = spark.createDataFrame([], schema)
+    try:
+        return spark.read.schema(empty.schema).parquet(path).select(empty.columns)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return empty
