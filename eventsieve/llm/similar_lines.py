@@ -29,9 +29,9 @@ BLOCK = 1000
 
 def shingles(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """32-bit hashes of all lines' shingles, and where each line's begin."""
-    codes = [np.frombuffer(x.ljust(SHINGLE, "\0").encode("utf-32-le"), np.uint32) for x in lines]
-    sizes = np.fromiter(map(len, codes), np.int64, len(codes))
-    one = np.concatenate(codes) * np.uint32(0x9E3779B1)
+    padded = [x.ljust(SHINGLE, "\0") for x in lines]
+    sizes = np.fromiter(map(len, padded), np.int64, len(padded))
+    one = np.frombuffer("".join(padded).encode("utf-32-le"), np.uint32) * np.uint32(0x9E3779B1)
     one ^= one >> np.uint32(15)
     hashed, span = one, 1
     while span < SHINGLE:
@@ -61,7 +61,7 @@ def bands_of(lines: list[str]) -> np.ndarray:
 def with_buckets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         size = batch["line"].str.len().cumsum()
-        for _, part in batch.groupby((size // 1_000_000).to_numpy()):
+        for _, part in batch.groupby((size // 100_000).to_numpy()):
             yield part.assign(buckets=list(bands_of(part["line"].tolist())))
 
 
@@ -72,14 +72,19 @@ def links_within(lines: list[str], threshold: float) -> Iterator[tuple[int, int]
     it may lack and one more. Only lines that have one of them are compared in full.
     """
     hashed, starts = shingles(lines)
-    sets = [np.unique(x) for x in np.split(hashed, starts[1:])]
-    sizes = np.array([len(s) for s in sets])
-    _, shingle, often = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    order = np.argsort(often, kind="stable")
-    shingle, often = np.argsort(order)[shingle], often[order]  # shingles are now numbered from the rarest on
-    own = [np.sort(x) for x in np.split(shingle, np.cumsum(sizes)[:-1])]
-    owners = np.repeat(np.arange(len(lines)), sizes)[np.argsort(shingle, kind="stable")]
-    ends = np.cumsum(often)
+    owners = np.repeat(np.arange(len(lines), dtype=np.uint64), np.diff(starts, append=len(hashed)))
+    held_by = np.sort(hashed.astype(np.uint64) << np.uint64(32) | owners)
+    held_by = held_by[np.append(True, held_by[1:] != held_by[:-1])]
+    shingle, owners = held_by >> np.uint64(32), held_by & np.uint64(0xFFFFFFFF)
+    begins = np.flatnonzero(np.append(True, shingle[1:] != shingle[:-1]))
+    often = np.diff(begins, append=len(shingle))
+    order = np.argsort(often, kind="stable")  # shingles are numbered from the rarest on
+    number = np.empty(len(order), np.uint64)
+    number[order] = np.arange(len(order), dtype=np.uint64)
+    own = np.sort(owners << np.uint64(32) | np.repeat(number, often)) & np.uint64(0xFFFFFFFF)
+    owners, begins, often = owners.astype(np.int64), begins[order], often[order]
+    sizes = np.bincount(owners, minlength=len(lines))
+    own = np.split(own.astype(np.int64), np.cumsum(sizes)[:-1])
     may_lack = np.floor(sizes * (1 - threshold) + 1e-6).astype(np.int64)
     left, held = np.ones(len(lines), bool), np.zeros(len(often), bool)
     while left.any():
@@ -90,7 +95,7 @@ def links_within(lines: list[str], threshold: float) -> Iterator[tuple[int, int]
             seen = np.zeros(len(lines), bool)
             rare = own[line][: may_lack[line] + 1]
             counts = often[rare]
-            seen[owners[np.repeat(ends[rare] - np.cumsum(counts), counts) + np.arange(counts.sum())]] = True
+            seen[owners[np.repeat(begins[rare] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())]] = True
             others = np.flatnonzero(seen & left)
             if not len(others):
                 continue
