@@ -15,7 +15,6 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from eventsieve.llm.components import components
 from eventsieve.llm.shared import WHITE, mix, text_of, written
@@ -62,7 +61,7 @@ def with_buckets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         size = batch["line"].str.len().cumsum()
         for _, part in batch.groupby((size // 100_000).to_numpy()):
-            yield part.assign(buckets=list(bands_of(part["line"].tolist())))
+            yield part[["line_id"]].assign(buckets=list(bands_of(part["line"].tolist())))
 
 
 def links_within(lines: list[str], threshold: float) -> Iterator[tuple[int, int]]:
@@ -135,8 +134,9 @@ def linked(threshold: float):
 
 
 def similar_links(lines: DataFrame, threshold: float) -> DataFrame:
-    """Links between distinct lines (``line_id``, ``line``, ``buckets``)."""
-    placed = lines.select("line_id", F.explode("buckets").alias("bucket"))
+    """Links between distinct lines (``line_id``, ``line``)."""
+    signed = written(lines.select("line_id", "line").mapInPandas(with_buckets, "line_id long, buckets array<long>"), "line-buckets")
+    placed = signed.select("line_id", F.explode("buckets").alias("bucket"))
     full = placed.groupBy("bucket").agg(F.count("*").alias("n"), F.bit_xor("line_id").alias("who")).where("n > 1")
     full = written(full.groupBy("n", "who").agg(F.min("bucket").alias("bucket")), "buckets")  # bands that agree count once
     members = written(placed.join(full, "bucket").select("line_id", "bucket", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")), "bucket-members")
@@ -160,8 +160,7 @@ def repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str
     rows = docs.select(F.col(f"`{id_column}`").alias("id"), pieces.alias("lines"))
     lines = rows.select("id", F.posexplode("lines").alias("no", "line")).where("line <> ''").withColumn("line_id", F.xxhash64("line"))
     distinct = lines.groupBy("line_id", "line").agg(F.min("id").alias("first"), F.count("*").alias("copies"))
-    schema = T.StructType([*distinct.schema, T.StructField("buckets", T.ArrayType(T.LongType()))])
-    distinct = written(distinct.mapInPandas(with_buckets, schema), "distinct-lines")
+    distinct = written(distinct, "distinct-lines")
     roots = components(similar_links(distinct, threshold))
     named = distinct.select("line_id", "first", "copies").join(roots, distinct.line_id == roots.node, "left")
     named = written(named.where("copies > 1 or root is not null").select("line_id", "first", F.coalesce("root", "line_id").alias("root")), "line-components")
