@@ -11,7 +11,7 @@ import sentencepiece
 import xxhash
 from pyspark.sql import functions as F
 
-from eventsieve.llm import simhash
+from eventsieve.llm import decontaminate, simhash
 from eventsieve.llm.components import components
 from eventsieve.llm.decontaminate import with_leaks
 from eventsieve.llm.mixing import mixed, mixed_copies
@@ -22,7 +22,9 @@ from eventsieve.llm.token_counts import token_count
 ODD = [None, "", " \n\t ", "x", "É É b\x0bc", "a  b\n\nc ", "😀 😀😀 ▁ ▁▁ a", "# * | <>", "the the the the the the the the the the"]
 
 
-def test_leaks_like_direct_search(spark):
+@pytest.mark.parametrize("block_bytes", [decontaminate.BLOCK_BYTES, 90])
+def test_leaks_like_direct_search(spark, monkeypatch, block_bytes):
+    monkeypatch.setattr(decontaminate, "BLOCK_BYTES", block_bytes)
     rng = random.Random(5)
     words = ["un", "É", "deux", "3", "four", "五"]
     item = lambda n: " ".join(rng.choice(words) for _ in range(n))
@@ -52,6 +54,15 @@ def test_leaks_like_direct_search(spark):
     assert clean.where("size(spans) > 0").count() == 0 and clean.count() == len(texts)
 
 
+def test_blocks_keep_every_window(monkeypatch):
+    monkeypatch.setattr(decontaminate, "BLOCK_BYTES", 100)
+    items = [(str(n), " ".join(f"w{n}x{i}" for i in range(n)).encode()) for n in (0, 3, 10, 11, 200, 1, 25)] + [("long", b"y" * 300 + b" z")]
+    blocks = list(decontaminate.blocks_of(items, 10))
+    assert all(sum(len(text) + 1 for _, text in block) <= 100 for block in blocks if block[0][0] != "long")
+    windows = lambda rows: {(item, *words[i : i + 10]) for item, text in rows if (words := text.split()) for i in range(max(1, len(words) - 9))}
+    assert windows(row for block in blocks for row in block) == windows(items)
+
+
 def test_token_counts_do_not_depend_on_chunks(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     whole = sentencepiece.SentencePieceProcessor(model_file=path)
