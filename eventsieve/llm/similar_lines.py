@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from eventsieve.llm.components import components
 from eventsieve.llm.shared import WHITE, mix, text_of, written
 
-#: Characters in a shingle; a shorter line is one shingle.
-SHINGLE = 10
+#: Characters in a shingle; a shorter line is one shingle. A changed character touches as
+#: many shingles, so long ones would part near copies among short lines.
+SHINGLE = 5
 BANDS, ROWS = 10, 4
 #: Lines of a bucket that are compared at a time; more are compared in pairs of blocks.
 BLOCK = 1000

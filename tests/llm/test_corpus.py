@@ -35,7 +35,7 @@ def test_similar_lines_like_all_pairs(spark, monkeypatch):
         docs.append((i, "\n".join([*lines, f"only {i * 7919}", rng.choice(["tiny", "short line "])]), "x"))
     docs += [(90, None, "x"), (91, "", "x"), (92, "short line", "x")]
     got = {r.doc_id: r for r in similar_lines.repeated_lines(spark.createDataFrame(docs, "doc_id int, text string, line string")).collect()}
-    grams = lambda x: {x.ljust(10, "\0")[i : i + 10] for i in range(max(1, len(x) - 9))}
+    grams = lambda x: {x.ljust(5, "\0")[i : i + 5] for i in range(max(1, len(x) - 4))}
     rows = [(i, no, x.strip(), grams(x.strip())) for i, text, _ in docs for no, x in enumerate((text or "").split("\n")) if x.strip()]
     root = list(range(len(rows)))
     find = lambda i: i if root[i] == i else find(root[i])
@@ -49,6 +49,12 @@ def test_similar_lines_like_all_pairs(spark, monkeypatch):
     assert similar_lines.repeated_lines(spark.createDataFrame([], "doc_id int, text string")).count() == 0
 
 
+def test_short_lines_that_differ_in_one_word(spark):
+    line = "the harbour office opens daily at seven and closes shortly before the last evening {} leaves"
+    docs = spark.createDataFrame([(1, line.format("ferry")), (2, "another line\n" + line.format("train"))], "doc_id int, text string")
+    assert {r.doc_id: r.removed for r in similar_lines.repeated_lines(docs).collect()} == {1: [], 2: [1]}
+
+
 @pytest.mark.parametrize("size, most", [(0, 5), (1, 1), (511, 9), (512, 2), (3000, 70000), (3000, 3)])
 def test_wavelet_matrix(size, most):
     values = np.random.default_rng(size).integers(0, most, size).astype(np.uint32)
