@@ -1,11 +1,12 @@
 """Quality rules whose cutoffs reject few good documents, with a guarantee.
 
 Rules on a document's statistics need cutoffs. They are set on labelled documents, apart
-for each stratum such as a language: a cutoff may leave so many good documents beyond it
-that, by the exact binomial distribution, the true share of good documents beyond it is
-over the stated risk with a small chance only. The risk is shared among the rules, the
-chance among all rules and strata (Bonferroni's correction), so both hold for all at
-once. Everything is built from Spark's own functions.
+for each stratum such as a language. All rules are tightened together, in an order that
+doesn't depend on the documents they are tested on, as long as so few good documents are
+rejected by any rule that, by the exact binomial distribution, their true share is over
+the stated risk with a small chance only. Tests in a fixed order that end with the first
+failure need no correction for their number, so the chance is shared among the strata
+alone (Bonferroni's correction). Everything is built from Spark's own functions.
 """
 
 from __future__ import annotations
@@ -19,15 +20,19 @@ WHITE_SPACE = r"[\x20\x09-\x0D]+"
 SYMBOLS = r"[#*$%&|<>]"
 WINDOW = 8
 
-#: Each rule's statistic, in thousandths. A document beyond the cutoff is rejected.
+#: Each rule's statistic, in thousandths, and the value from which documents usually look bad.
 RULES = {
-    "symbols per character": "1000 * n_symbols / greatest(word_chars, 1)",
-    "repeated lines per line": "1000 * n_dup_lines / greatest(n_lines, 1)",
-    "repeated words per word": "1000 * n_repeat_words / greatest(n_words, 1)",
-    "symbols per word": "1000 * n_symbols / greatest(n_words, 1)",
+    "symbols per character": ("1000 * n_symbols / greatest(word_chars, 1)", 20),
+    "repeated lines per line": ("1000 * n_dup_lines / greatest(n_lines, 1)", 300),
+    "repeated words per word": ("1000 * n_repeat_words / greatest(n_words, 1)", 300),
+    "symbols per word": ("1000 * n_symbols / greatest(n_words, 1)", 100),
 }
 #: Beyond this, statistics are not told apart.
 MOST = 4000
+#: Statistics are compared by levels; so many levels up, a statistic is twice as large.
+STEPS = 8
+#: Strata with so many good documents set a tenth of them aside, to see what is usual there.
+AMPLE = 1000
 
 
 def measured(docs: DataFrame) -> DataFrame:
@@ -70,40 +75,50 @@ def most_beyond(n: Column, risk: Column, chance: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(0).cast("long"), F.floor(n * risk).cast("long")), start, add, lambda s: s["k"])
 
 
+def excess() -> Column:
+    """How many levels a document is beyond what is usual, by the rule where it is most so."""
+    return F.array_max(F.zip_with("levels", "usual", lambda level, usual: level - usual))
+
+
 def cutoffs(good: DataFrame, risk: float, chance: float) -> DataFrame:
-    """Per ``stratum``, each rule's cutoff (a map), from the statistics of good documents."""
-    each = good.select("stratum", F.explode("statistics").alias("rule", "value"))
-    bars = each.groupBy("stratum", "rule", "value").count()
-    group = Window.partitionBy("stratum", "rule")
-    bars = bars.withColumn("n", F.sum("count").over(group)).withColumn("beyond", F.sum("count").over(group.orderBy(F.desc("value"))) - F.col("count"))
-    tests = good.select("stratum").distinct().count() * len(RULES)
-    allowed = most_beyond(F.col("n"), F.lit(risk / len(RULES)), F.lit(chance / max(tests, 1)))
-    sized = bars.select("stratum", "rule", "n").distinct().withColumn("allowed", allowed)
-    fit = bars.join(sized, ["stratum", "rule", "n"]).where("beyond <= allowed").groupBy("stratum", "rule").agg(F.min("value").alias("cutoff"))
-    return fit.groupBy("stratum").agg(F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("cutoffs"))
+    """Per ``stratum``, each rule's ``usual`` level and the ``cutoff`` of the excess over them.
+
+    Where more than one good document in a hundred is beyond a rule's usual level, that
+    level is raised, so that the rule doesn't hold back the others.
+    """
+    good = written(good.select("stratum", "levels", (F.pmod(F.xxhash64("id"), F.lit(10)) == 0).alias("aside")), "good-documents")
+    high = F.array(*(F.percentile_approx(F.when(F.col("aside"), F.col("levels")[i]), 0.99) for i in range(len(RULES))))
+    strata = good.groupBy("stratum").agg((F.count("*") >= AMPLE).alias("ample"), high.alias("high"))
+    usual = F.transform("high", lambda x: F.when(F.col("ample") & (x > 0), x).otherwise(F.lit(0)))
+    tested = good.join(strata.withColumn("usual", usual), "stratum").where("not (ample and aside)")
+    bars = tested.groupBy("stratum", "usual", excess().alias("excess")).count()
+    group = Window.partitionBy("stratum")
+    bars = bars.withColumn("n", F.sum("count").over(group)).withColumn("beyond", F.sum("count").over(group.orderBy(F.desc("excess"))) - F.col("count"))
+    allowed = most_beyond(F.col("n"), F.lit(risk), F.lit(chance / max(strata.count(), 1)))
+    sized = bars.select("stratum", "n").distinct().withColumn("allowed", allowed)
+    return bars.join(sized, ["stratum", "n"]).where("beyond <= allowed").groupBy("stratum", "usual").agg(F.min("excess").alias("cutoff"))
 
 
 def judged(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text", stratum_column: str = "lang", risk: float = 0.01, chance: float = 0.05) -> DataFrame:
     """Per row of ``docs``: its id, the counts of its text, ``base_failed`` and ``kept``.
 
     ``labels`` has the id and ``quality``, 1 for good documents. At most a share ``risk``
-    of the good documents of each stratum is rejected by the cutoffs, wrongly so in all
-    strata together with a chance of ``chance`` at most. A stratum with too few good
-    documents to show this gets no cutoffs. Documents of under 20 words or with over 30%
+    of the good documents of each stratum is rejected by all cutoffs together; the chance
+    that this fails in any stratum is ``chance`` at most. A stratum with too few good
+    documents to show this gets no cutoffs; with four strata, about 440 are enough. Documents of under 20 words or with over 30%
     of their words in repeated windows fail at once. A missing text has no words; a
     missing stratum is one of its own; labels without a document don't count.
     """
     stratum = F.coalesce(F.col(f"`{stratum_column}`").cast("string"), F.lit(""))
     counts = measured(docs.select(F.col(f"`{id_column}`").alias("id"), stratum.alias("stratum"), text_of(text_column).alias("text")))
-    values = [F.struct(F.lit(name).alias("rule"), F.least(F.ceil(F.expr(value)), F.lit(MOST)).cast("int").alias("value")) for name, value in RULES.items()]
-    counts = written(counts.withColumn("statistics", F.map_from_entries(F.array(*values))), "document-counts")
+    levels = [F.ceil(STEPS * F.log2(F.greatest(F.least(F.expr(value), F.lit(MOST)), F.lit(1)) / bad)).cast("int") for value, bad in RULES.values()]
+    counts = written(counts.withColumn("levels", F.array(*levels)), "document-counts")
     base = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     known = labels.where("quality = 1").select(F.col(f"`{id_column}`").alias("id")).distinct()
     found = written(cutoffs(counts.where(~base).join(known, "id", "left_semi"), risk, chance), "cutoffs")
-    within = F.forall(F.map_entries("statistics"), lambda s: F.coalesce(s["value"] <= F.col("cutoffs")[s["key"]], F.lit(True)))
     return counts.join(found, "stratum", "left").select(
         F.col("id").alias(id_column), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-        base.alias("base_failed"), (~base & F.coalesce(within, F.lit(True))).alias("kept"),
+        base.alias("base_failed"), (~base & F.coalesce(excess() <= F.col("cutoff"), F.lit(True))).alias("kept"),
     )
 
 

@@ -163,6 +163,24 @@ def test_cutoffs_reject_few_good_documents(spark):
     assert lost[3] == 100 and lost[4] == 0 and lost[0] + lost[1] + lost[2] <= 120
 
 
+def test_cutoffs_of_languages_with_few_labels(spark):
+    rng = random.Random(12)
+    words = lambda end: " ".join(str(rng.random()) + end for _ in range(30))
+    rows = [(f"{lang}{i}", words("#" * (i >= 440)), lang) for lang in "abcd" for i in range(460)]
+    labels = [(name, int(int(name[1:]) < 440)) for name, _, _ in rows]
+    got = judged(spark.createDataFrame(rows, "doc_id string, text string, lang string"), spark.createDataFrame(labels, "doc_id string, quality int"))
+    assert {r.doc_id for r in got.where("not kept").collect()} == {name for name, good in labels if not good}
+
+
+def test_a_rule_that_good_documents_break_leaves_the_others_in_force(spark):
+    rng = random.Random(13)
+    lines = lambda end, after: "\n".join(" ".join(str(rng.random()) + end for _ in range(8)) + after for _ in range(5))
+    rows = [(i, lines("##" * (i % 30 == 0), "\nagain" * (i >= 2000))) for i in range(2050)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string").withColumn("lang", F.lit("code"))
+    got = judged(docs, spark.range(2000).select(F.col("id").alias("doc_id"), F.lit(1).alias("quality")))
+    assert {r.doc_id for r in got.where("not kept").collect()} == set(range(2000, 2050))
+
+
 def test_mix_meets_its_targets(spark):
     rng = random.Random(11)
     sources = [None, "b", "a", "é", "big", "tiny"]
