@@ -27,9 +27,8 @@ RULES = {
     "repeated words per word": ("1000 * n_repeat_words / greatest(n_words, 1)", 300),
     "symbols per word": ("1000 * n_symbols / greatest(n_words, 1)", 100),
 }
-#: Beyond this, statistics are not told apart.
-MOST = 4000
-#: Statistics are compared by levels; so many levels up, a statistic is twice as large.
+#: Statistics are compared by levels, which keep distinct values few without an upper end;
+#: so many levels up, a statistic is twice as large.
 STEPS = 8
 #: Strata with so many good documents set a tenth of them aside, to see what is usual there.
 AMPLE = 1000
@@ -111,7 +110,7 @@ def judged(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_c
     """
     stratum = F.coalesce(F.col(f"`{stratum_column}`").cast("string"), F.lit(""))
     counts = measured(docs.select(F.col(f"`{id_column}`").alias("id"), stratum.alias("stratum"), text_of(text_column).alias("text")))
-    levels = [F.ceil(STEPS * F.log2(F.greatest(F.least(F.expr(value), F.lit(MOST)), F.lit(1)) / bad)).cast("int") for value, bad in RULES.values()]
+    levels = [F.ceil(STEPS * F.log2(F.greatest(F.expr(value), F.lit(1)) / bad)).cast("int") for value, bad in RULES.values()]
     counts = written(counts.withColumn("levels", F.array(*levels)), "document-counts")
     base = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     known = labels.where("quality = 1").select(F.col(f"`{id_column}`").alias("id")).distinct()

@@ -181,6 +181,14 @@ def test_a_rule_that_good_documents_break_leaves_the_others_in_force(spark):
     assert {r.doc_id for r in got.where("not kept").collect()} == set(range(2000, 2050))
 
 
+def test_symbols_are_told_apart_however_many(spark):
+    rng = random.Random(14)
+    words = lambda n: " ".join("".join(rng.choices("#*$%&|<>", k=n)) for _ in range(30))
+    docs = spark.createDataFrame([(i, words(300 if i >= 400 else 6), "markup") for i in range(410)], "doc_id int, text string, lang string")
+    got = judged(docs, spark.range(400).select(F.col("id").alias("doc_id"), F.lit(1).alias("quality")))
+    assert {r.doc_id for r in got.where("not kept").collect()} == set(range(400, 410))
+
+
 def test_mix_meets_its_targets(spark):
     rng = random.Random(11)
     sources = [None, "b", "a", "é", "big", "tiny"]
