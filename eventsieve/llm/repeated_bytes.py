@@ -1,13 +1,13 @@
-"""Removing long byte strings that occur more than once, by prefix doubling.
+"""Removing long byte strings that occur more than once, by the ranks of their prefixes.
 
 A suffix array of every byte would be sorted many times over. Here the sorted suffixes
 are sampled: each window's leader (see :mod:`eventsieve.llm.repeats`) stands for the
 windows that it leads, about one suffix in 64 bytes. Spark gives every sampled suffix a
-rank by its first bytes, drops the suffixes whose rank nobody shares, then ranks the
-rest by the pair of ranks at the present offset, doubling the compared length each
-round until a suffix is unique or the length that any repeated window must share is
-passed. Ranks are hashes, since only their equality matters. What survives is settled
-exactly to the byte.
+rank by the first half of the length that any repeated window must share, drops the
+suffixes whose rank nobody shares, then compares the rest by the pair of ranks of both
+halves. Ranks are hashes taken from the text, since only their equality matters. More and
+shorter steps would find the same suffixes, but store more ranks for each. What survives
+is settled exactly to the byte.
 """
 
 from __future__ import annotations
