@@ -235,8 +235,9 @@ def load_contract(spark: SparkSession, document: str = ERROR_EVENT_SCHEMA) -> Co
         members=tuple(zip(row["member_names"], row["member_types"])),
         required=tuple(row["required_names"]),
     )
-    sample = spark.createDataFrame([(contract.sample_document(),)], "doc string")
-    complete = sample.select(F.schema_of_variant(F.parse_json("doc"))).first()[0]
-    contract = Contract(contract.members, contract.required, complete)
+    if set(contract.required) <= set(contract.names):  # else no message with just these members is valid
+        sample = spark.createDataFrame([(contract.sample_document(),)], "doc string")
+        complete = sample.select(F.schema_of_variant(F.parse_json("doc"))).first()[0]
+        contract = Contract(contract.members, contract.required, complete)
     _LOADED[document] = contract
     return contract

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventsieve.functions.contract import analyse_documents, load_contract
+from eventsieve.functions.plan_fence import fence
 from eventsieve.operators.launch import check_launches, parse_launch
 from eventsieve.operators.monitoring import (
     code_spellings as spellings_of,
@@ -44,6 +45,7 @@ from eventsieve.operators.triage import (
 )
 from eventsieve.operators.validate import classify, flag_malformed as add_malformed_flag, violations
 from eventsieve.operators.validate import schema_verdict as add_schema_verdict
+from eventsieve.operators.verdicts import judge_in_force, verdict_under, with_kinds
 from eventsieve.plans.archive import load_archive, read_archive
 from eventsieve.plans.job import (
     PROVENANCE,
@@ -63,6 +65,7 @@ from eventsieve.sources.topic import (
     read_topic as read_records,
     read_topic_stream,
     single_file_glob,
+    spread,
     table_path,
 )
 from eventsieve.streaming.job import (
@@ -110,6 +113,11 @@ def _records(spark: SparkSession, base_dir: str) -> str:
     return table_path(base_dir, "topic_records")
 
 
+def project_texts(records: DataFrame) -> DataFrame:
+    """Message texts with provenance and record time."""
+    return values_only(decode(records))
+
+
 def _messages(spark: SparkSession, base_dir: str, keep_key: bool = False, allow_unknown: bool = False):
     return load_messages(
         spark,
@@ -298,14 +306,15 @@ def contract_comparison(spark: SparkSession, base_dir: str, old_id: int = 101, n
     reading records if either contract is missing or cannot be used."""
     prepare_session(spark)
     documents = spark.read.parquet(table_path(base_dir, "schema_docs"))
-    compared = decode(read_records(spark, _records(spark, base_dir), STANDARD.input_topic)).drop("key")
+    verdicts = []
     for schema_id, reason in ((old_id, "old_reason"), (new_id, "new_reason")):
         found = documents.where(F.col("schema_id") == schema_id).first()
         if found is None:
             raise ValueError(f"no registered contract {schema_id}")
-        compared = classify(compared, load_contract(spark, found["document"])).drop("event").withColumnRenamed("reason", reason)
-    differs = ~F.col("old_reason").eqNullSafe(F.col("new_reason"))
-    return compared.where(differs).select("topic", "partition", "offset", "old_reason", "new_reason", "value")
+        verdicts.append(verdict_under(load_contract(spark, found["document"])).alias(reason))
+    messages = spread(read_records(spark, _records(spark, base_dir), STANDARD.input_topic))
+    compared = with_kinds(project_texts(messages)).select("topic", "partition", "offset", *verdicts, "value")
+    return fence(compared).where(~F.col("old_reason").eqNullSafe(F.col("new_reason")))
 
 
 def dead_letter_replay(spark: SparkSession, base_dir: str, run_id: int = 7000000001, enforced_id: int = 101) -> DataFrame:
@@ -325,16 +334,22 @@ def dead_letter_replay(spark: SparkSession, base_dir: str, run_id: int = 7000000
     if launch is None or enforced is None:
         raise ValueError(f"run {run_id} never started, or contract {enforced_id} is not registered")
     newer = documents.where(F.col("usable") & (F.col("registered_at") > F.lit(enforced["registered_at"]))).collect()
-    records = decode(read_records(spark, _records(spark, base_dir), launch["input_topic"])).drop("key")
-    dead = classify(records, load_contract(spark, enforced["document"])).drop("event")
-    dead = dead.where(F.col("reason").isNotNull()).withColumnRenamed("reason", "rejected_for")
-    accepted_by = F.array().cast("array<bigint>")
-    for contract in newer:
-        verdict = f"reason_{contract['schema_id']}"
-        dead = classify(dead, load_contract(spark, contract["document"])).drop("event").withColumnRenamed("reason", verdict)
-        accepts = F.when(F.col(verdict).isNull(), F.array(F.lit(contract["schema_id"]).cast("bigint")))
-        accepted_by = F.concat(accepted_by, F.coalesce(accepts, F.array().cast("array<bigint>")))
-    return dead.select(F.explode(accepted_by).alias("schema_id"), "topic", "partition", "offset", F.col("rejected_for").alias("reason"), "value")
+    records = spread(read_records(spark, _records(spark, base_dir), launch["input_topic"]))
+    rejected = verdict_under(load_contract(spark, enforced["document"])).alias("reason")
+    accepts = [F.when(verdict_under(load_contract(spark, c["document"])).isNull(), F.lit(c["schema_id"])) for c in newer]
+    accepted_by = F.array_compact(F.array(*accepts)).cast("array<bigint>").alias("accepted_by")
+    judged = fence(with_kinds(project_texts(records)).select("topic", "partition", "offset", rejected, "value", accepted_by))
+    dead = judged.where(F.col("reason").isNotNull())
+    return dead.select(F.explode("accepted_by").alias("schema_id"), "topic", "partition", "offset", "reason", "value")
+
+
+def verdict_in_force(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each message of the input topic judged by the contract that was in force
+    at its record time, so that an audit blames no producer for later rules."""
+    records = spread(read_topic(spark, base_dir))
+    documents = spark.read.parquet(table_path(base_dir, "schema_docs"))
+    judged = judge_in_force(project_texts(records), documents)
+    return judged.select("topic", "partition", "offset", "schema_id", "reason")
 
 
 def event_archive(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -506,5 +521,5 @@ __all__ = [
     "dead_letters_by_producer", "dead_letter_sample", "invalid_utf8_records", "error_routing_stream",
     "replay_from_earliest", "route_counts_stream", "tap_stream", "read_sinks", "consumer_lag",
     "code_spellings", "late_records", "resent_messages", "event_archive", "error_groups",
-    "error_incidents", "unclaimed_events",
+    "error_incidents", "unclaimed_events", "verdict_in_force",
 ]

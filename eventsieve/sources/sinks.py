@@ -34,16 +34,20 @@ def write_kafka(df: DataFrame, servers: str = DEFAULT_SERVERS) -> None:
 def write_topic_folders(df: DataFrame, root: str) -> None:
     """Write routed rows under ``root``, one folder per target topic.
 
-    The folder must not exist yet; nothing already there is replaced.
+    The folder must not exist yet; nothing already there is replaced. Rows keep their
+    topic in ``topic_name`` as well, since a folder can't tell an empty name from none.
     """
-    df.write.mode("errorifexists").partitionBy("sink_topic").parquet(root)
+    named = df.withColumn("topic_name", F.col("sink_topic"))
+    named.write.mode("errorifexists").partitionBy("sink_topic").parquet(root)
 
 
 def publish(df: DataFrame, root: str) -> DataFrame:
     """Write routed rows as :func:`write_topic_folders` does and return what
     the folders then hold."""
     write_topic_folders(df, root)
-    return df.sparkSession.read.schema(df.schema).parquet(root).select(df.columns)
+    held = df.withColumn("topic_name", F.col("sink_topic")).schema
+    stored = df.sparkSession.read.schema(held).parquet(root)
+    return stored.withColumn("sink_topic", F.col("topic_name")).select(df.columns)
 
 
 def read_appended(spark: SparkSession, path: str, schema: str) -> DataFrame:

@@ -52,19 +52,42 @@ def test_offsets_read_only_the_columns_they_need(spark):
     assert "ReadSchema: struct<topic:string,partition:int,offset:bigint>" in plan
 
 
-def test_resume_and_multi_launch_broadcast_their_small_side(spark):
-    from eventsieve.operators.offsets import resume_points
+def _resumed_plan(spark, starts):
     from eventsieve.plans.job import JobOptions, run_resumed_routing
 
-    base = table_dir("sf0.01")
-    commits = spark.read.parquet(f"{base}/committed_offsets.parquet")
     options = JobOptions("e503", "err-events", "err-503", "err-dead")
-    resumed = run_resumed_routing(
-        spark, f"{base}/topic_records.parquet", resume_points(commits, 7000000001, "err-events"), options
-    )
+    resumed = run_resumed_routing(spark, f"{table_dir('sf0.01')}/topic_records.parquet", starts, options)
+    resumed.collect()
+    return _plan(resumed)
+
+
+def test_few_resume_points_are_filtered_in_the_scan(spark):
+    from eventsieve.operators.offsets import resume_points
+
+    commits = spark.read.parquet(f"{table_dir('sf0.01')}/committed_offsets.parquet")
+    plan = _resumed_plan(spark, resume_points(commits, 7000000001, "err-events"))
+    assert "Filter" in plan and "Join" not in plan
+
+
+def test_many_resume_points_are_broadcast(spark):
+    starts = spark.range(150).selectExpr("'err-events' AS topic", "cast(id AS int) AS partition", "0L AS start_offset")
+    plan = _resumed_plan(spark, starts)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_launches_are_broadcast(spark):
+    base = table_dir("sf0.01")
     launches = run_many_launches(spark, f"{base}/topic_records.parquet", spark.read.parquet(f"{base}/job_launches.parquet"))
-    for name, df in (("resume", resumed), ("multi_launch", launches)):
-        df.collect()
-        plan = _plan(df)
-        assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan, name
-        assert "SortMergeJoin" not in plan, name
+    launches.collect()
+    assert "BroadcastHashJoin" in _plan(launches) and "SortMergeJoin" not in _plan(launches)
+
+
+def test_messages_are_parsed_once_for_all_contracts(spark):
+    base = table_dir("sf0.01")
+    for report in (catalog.contract_comparison, catalog.dead_letter_replay):
+        assert _plan(report(spark, base)).count("parseJson(") == 2
+
+
+def test_records_meet_only_the_contracts_of_their_day(spark):
+    plan = _plan(catalog.verdict_in_force(spark, table_dir("sf0.01")))
+    assert "BroadcastHashJoin" in plan and "CartesianProduct" not in plan and "NestedLoop" not in plan
