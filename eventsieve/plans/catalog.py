@@ -38,6 +38,11 @@ from eventsieve.operators.route import (
     route_messages as add_branch,
     serialize_events as to_json_events,
 )
+from eventsieve.operators.outages import (
+    code_cascades as cascades_of,
+    recovered_dead_letters as recoveries_of,
+    reject_rate_shifts as shifts_of,
+)
 from eventsieve.operators.triage import (
     error_groups as group_errors,
     error_incidents as join_incidents,
@@ -385,6 +390,30 @@ def error_incidents(spark: SparkSession, base_dir: str) -> DataFrame:
     return join_incidents(_distinct_events(spark, base_dir, STANDARD.input_topic))
 
 
+def _verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every message of the input topic with its producer, time and reason."""
+    classified, _ = _messages(spark, base_dir, keep_key=True)
+    return classified.select(*PROVENANCE, F.col("key").alias("producer_key"), "record_time", "reason")
+
+
+def recovered_dead_letters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether each dead letter's producer sent a valid event again within ten
+    minutes, so that operators look only into producers that stayed broken."""
+    return recoveries_of(_verdicts(spark, base_dir))
+
+
+def code_cascades(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which error code follows which at other producers within a minute, to
+    trace outages to their origin."""
+    return cascades_of(_distinct_events(spark, base_dir, STANDARD.input_topic))
+
+
+def reject_rate_shifts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """When a producer's share of rejected messages changed, to link the
+    change to a release."""
+    return shifts_of(_verdicts(spark, base_dir).dropDuplicates(PROVENANCE))
+
+
 def unclaimed_events(spark: SparkSession, base_dir: str) -> DataFrame:
     """Valid events of all topics that no accepted job start publishes, by
     topic and code: codes that silently go nowhere."""
@@ -522,4 +551,5 @@ __all__ = [
     "replay_from_earliest", "route_counts_stream", "tap_stream", "read_sinks", "consumer_lag",
     "code_spellings", "late_records", "resent_messages", "event_archive", "error_groups",
     "error_incidents", "unclaimed_events", "verdict_in_force",
+    "recovered_dead_letters", "code_cascades", "reject_rate_shifts",
 ]
