@@ -190,7 +190,7 @@ def reject_rate_shifts(messages: DataFrame, least_score: float = 12.0) -> DataFr
 
     ``messages`` has ``producer_key``, ``record_time`` and ``reason``, one row per record; those
     without a time don't count, and unknown producers are one. The score is twice the gain
-    in log-likelihood of two shares over one. With 12, about one producer in 100 shows a
+    in log-likelihood of two shares over one. With 12, up to 2 producers in 100 show a
     shift in a week without any, and more over longer times.
 
     Messages are counted per hour first, so a task holds one producer's hours, not its messages.

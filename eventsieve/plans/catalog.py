@@ -43,6 +43,8 @@ from eventsieve.operators.outages import (
     recovered_dead_letters as recoveries_of,
     reject_rate_shifts as shifts_of,
 )
+from eventsieve.operators.summaries import delay_quantiles as quantiles_of, hourly_delays, hourly_reach, shared_reach
+from eventsieve.operators.templates import message_templates as templates_of
 from eventsieve.operators.triage import (
     error_groups as group_errors,
     error_incidents as join_incidents,
@@ -62,7 +64,7 @@ from eventsieve.plans.job import (
     run_error_routing,
     run_many_launches,
 )
-from eventsieve.session import fresh_folder, parallelism, prepare_session, state_root
+from eventsieve.session import fresh_folder, prepare_session, state_root
 from eventsieve.sources.sinks import as_topic_records, publish
 from eventsieve.sources.topic import (
     decode_records as decode,
@@ -72,7 +74,9 @@ from eventsieve.sources.topic import (
     single_file_glob,
     spread,
     table_path,
+    tasks_to_spread,
 )
+from eventsieve.streaming.distinct import read_distinct, start_distinct_stream
 from eventsieve.streaming.job import (
     StreamPaths,
     latest_counts,
@@ -414,6 +418,39 @@ def reject_rate_shifts(spark: SparkSession, base_dir: str) -> DataFrame:
     return shifts_of(_verdicts(spark, base_dir).dropDuplicates(PROVENANCE))
 
 
+def message_templates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The templates behind error descriptions, with any rare word as a
+    variable, to see what kinds of message producers write."""
+    events = _distinct_events(spark, base_dir, STANDARD.input_topic)
+    state_root(spark)
+    return templates_of(events)
+
+
+def _stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written to a folder of its own and read back from there."""
+    folder = fresh_folder(df.sparkSession, purpose)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+def producer_reach(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many producers each error code reaches and how many any two codes
+    share, per day and overall (``event_date`` NULL), from stored summaries."""
+    classified, _ = _messages(spark, base_dir, keep_key=True)
+    events = classified.where("reason IS NULL").select(F.col("key").alias("producer_key"), "record_time", F.col("event.errorCode").alias("errorCode"))
+    summaries = _stored(hourly_reach(events), "producer-reach")
+    days = shared_reach(summaries, F.to_date("hour"))
+    return days.union(shared_reach(summaries, F.lit(None).cast("date"))).withColumnRenamed("span", "event_date")
+
+
+def delay_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Median and 99th percentile of how late records arrive per partition, per
+    day and overall (``arrival_date`` NULL), to set window and watermark delays."""
+    summaries = _stored(hourly_delays(read_records(spark, _records(spark, base_dir))), "delays")
+    days = quantiles_of(summaries, F.to_date("hour"))
+    return days.union(quantiles_of(summaries, F.lit(None).cast("date"))).withColumnRenamed("span", "arrival_date")
+
+
 def unclaimed_events(spark: SparkSession, base_dir: str) -> DataFrame:
     """Valid events of all topics that no accepted job start publishes, by
     topic and code: codes that silently go nowhere."""
@@ -498,17 +535,29 @@ def resent_messages(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- streaming --------------------------------------------------------------
 
 
-def _stream_source(spark: SparkSession, base_dir: str) -> DataFrame:
+# Dump files per micro-batch of the registered streams.
+FILES_PER_TRIGGER = 64
+
+
+def _stream_source(spark: SparkSession, base_dir: str, topic: str | None = STANDARD.input_topic) -> DataFrame:
     path = single_file_glob(table_path(base_dir, "topic_records"))
-    return read_topic_stream(spark, path, STANDARD.input_topic, max_files_per_trigger=1)
+    return read_topic_stream(spark, path, topic, max_files_per_trigger=FILES_PER_TRIGGER)
+
+
+def live_distinct_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Valid events of all topics as a live feed in which each record passes
+    once, for consumers that can't bear duplicates; all that it passed on."""
+    prepare_session(spark)
+    paths = StreamPaths.fresh(spark, "distinct-events")
+    start_distinct_stream(_stream_source(spark, base_dir, None), paths).awaitTermination()
+    return read_distinct(spark, paths)
 
 
 def error_routing_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """The job as a checkpointed stream; returns what both sinks hold."""
     prepare_session(spark)
     paths = StreamPaths.fresh(spark, "error-routing")
-    cores = parallelism(spark)
-    spread_to = 2 * cores if cores else None
+    spread_to = tasks_to_spread(read_topic(spark, base_dir))
     return run_routing_stream(_stream_source(spark, base_dir), standard_options(spark), paths, spread_to)
 
 
@@ -517,8 +566,7 @@ def replay_from_earliest(spark: SparkSession, base_dir: str) -> DataFrame:
     from its earliest offset."""
     prepare_session(spark)
     paths = StreamPaths.fresh(spark, "replay")
-    cores = parallelism(spark)
-    spread_to = 2 * cores if cores else None
+    spread_to = tasks_to_spread(read_topic(spark, base_dir))
     return run_routing_stream(_stream_source(spark, base_dir), standard_options(spark), paths, spread_to)
 
 
@@ -552,4 +600,5 @@ __all__ = [
     "code_spellings", "late_records", "resent_messages", "event_archive", "error_groups",
     "error_incidents", "unclaimed_events", "verdict_in_force",
     "recovered_dead_letters", "code_cascades", "reject_rate_shifts",
+    "message_templates", "producer_reach", "delay_quantiles", "live_distinct_events",
 ]

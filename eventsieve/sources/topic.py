@@ -31,27 +31,33 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
+def tasks_to_spread(df: DataFrame) -> int | None:
+    """How many tasks to deal a scan's rows to if it arrives in fewer splits than
+    the cluster has cores; None if it is parallel enough or can't be told.
+
+    Twice the cluster's parallelism, since message sizes vary and smaller
+    tasks balance better.
+    """
+    cores = parallelism(df.sparkSession)
+    if cores is None:
+        return None
+    try:
+        return 2 * cores if df.rdd.getNumPartitions() < cores else None
+    except (NotImplementedError, AttributeError):
+        return None
+
+
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """Spread a scan that arrives in too few splits across the cluster.
 
     Large dumps arrive as many files and row groups, so the scan is already
     parallel and this does nothing. A dump stored in fewer splits than the
     cluster has cores would leave cores idle while messages are parsed; then
-    the rows are dealt out round-robin to ``min_partitions`` tasks (by
-    default twice the cluster's parallelism, since message sizes vary and
-    smaller tasks balance better).
+    the rows are dealt out round-robin to ``min_partitions`` tasks, by default
+    as many as :func:`tasks_to_spread` says.
     """
-    cores = parallelism(df.sparkSession)
-    if cores is None:
-        return df
-    target = min_partitions or 2 * cores
-    try:
-        splits = df.rdd.getNumPartitions()
-    except (NotImplementedError, AttributeError):
-        return df
-    if splits < cores:
-        return df.repartition(target)
-    return df
+    tasks = tasks_to_spread(df)
+    return df.repartition(min_partitions or tasks) if tasks else df
 
 
 def read_topic(spark: SparkSession, dump_path: str, topic: str | None = None) -> DataFrame:
