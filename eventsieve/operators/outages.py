@@ -6,7 +6,6 @@ without a time, or where a producer counts without a known one, are left out as
 
 from __future__ import annotations
 
-import itertools
 from collections import Counter
 from collections.abc import Iterator
 
@@ -56,23 +55,42 @@ def recovered_dead_letters(messages: DataFrame, within_seconds: int = 600) -> Da
     return recovered.union(unknown).dropDuplicates(["topic", "partition", "offset"])
 
 
+def whole_groups(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
+    """The same sorted rows in batches that never part rows with equal ``keys``."""
+    rest = None
+    for batch in batches:
+        rows = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
+        if len(rows):
+            last = (rows[keys] == rows[keys].iloc[-1]).all(axis=1)
+            done, rest = rows[~last], rows[last]
+            if len(done):
+                yield done
+    if rest is not None:
+        yield rest
+
+
 def count_followers(rows: pd.DataFrame, before: Counter) -> tuple[list[tuple], Counter]:
     """Pairs by code among sorted ``rows`` of :func:`followers`, and the codes of the last tile.
 
     ``before`` has the codes of what came earlier in the tile that the first row is in.
     """
-    who, tile, pos, old, events = (rows[c].to_numpy() for c in ("who", "tile", "pos", "old", "n"))
+    tiles = rows[["who", "tile"]].ne(rows[["who", "tile"]].shift()).any(axis=1).cumsum().to_numpy() - 1
+    # a row alone in its tile has no pair; the first and last tile may go on in other batches
+    alone = (np.bincount(tiles) == 1)[tiles] & (tiles > 0) & (tiles < tiles[-1])
+    rows, tile = rows[~alone], tiles[~alone]
+    who, pos, old, events = (rows[c].to_numpy() for c in ("who", "pos", "old", "n"))
     here = np.arange(len(rows))
-    new_tile = np.concatenate(([False], (who[1:] != who[:-1]) | (tile[1:] != tile[:-1])))
+    new_tile = np.concatenate(([False], tile[1:] != tile[:-1]))
     new_pos = np.concatenate(([True], new_tile[1:] | (pos[1:] != pos[:-1])))
     tile_start = np.maximum.accumulate(np.where(new_tile, here, 0))
-    in_first = np.cumsum(new_tile) == 0
+    in_first = tile == 0
     upto = np.where(old == 2, here, np.maximum.accumulate(np.where(new_pos, here, 0)))
     code, names = pd.factorize(rows["code"])
     signed = events * np.where(who == "", 1, -1)
+    number = {name: i for i, name in enumerate(names)}
     found, after = [], Counter()
-    for name in before.keys() | set(names):
-        total = np.concatenate(([0], np.cumsum(np.where((rows["code"] == name) & (old == 0), events, 0))))
+    for name in before.keys() | number.keys():
+        total = np.concatenate(([0], np.cumsum(np.where((code == number.get(name, -1)) & (old == 0), events, 0))))
         seen = total[upto] - total[tile_start] + np.where(in_first, before[name], 0)
         for is_old in (False, True):
             pairs = np.zeros(len(names), np.int64)
@@ -95,20 +113,13 @@ def followers(places: DataFrame) -> DataFrame:
     tile = ["who", "tile"]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        before, last, rest = Counter(), None, None
-        for batch in itertools.chain(batches, [None]):
-            rows = pd.concat([r for r in (rest, batch) if r is not None], ignore_index=True) if rest is not None or batch is not None else None
-            if rows is None or not len(rows):
-                continue
-            if batch is not None:  # the last position may go on in the next batch
-                same = (rows[[*tile, "pos"]] == rows[[*tile, "pos"]].iloc[-1]).all(axis=1)
-                rows, rest = rows[~same], rows[same]
-            if len(rows):
-                goes_on = last == tuple(rows[tile].iloc[0])
-                found, before = count_followers(rows, before if goes_on else Counter())
-                last = tuple(rows[tile].iloc[-1])
-                if found:
-                    yield pd.DataFrame(found, columns=["code", "next_code", "pairs"])
+        before, last = Counter(), None
+        for rows in whole_groups(batches, [*tile, "pos"]):
+            goes_on = last == tuple(rows[tile].iloc[0])
+            found, before = count_followers(rows, before if goes_on else Counter())
+            last = tuple(rows[tile].iloc[-1])
+            if found:
+                yield pd.DataFrame(found, columns=["code", "next_code", "pairs"])
 
     in_order = places.repartition(*tile).sortWithinPartitions(*tile, "pos", "old")
     counted = in_order.mapInPandas(run, "code string, next_code string, pairs long")
@@ -197,13 +208,17 @@ def reject_rate_shifts(messages: DataFrame, least_score: float = 12.0) -> DataFr
     """
     timed = messages.withColumn("at", F.unix_micros(known_time("record_time")))
     hours = timed.withColumn("hour", units("at", 60 * MINUTE)).where("hour IS NOT NULL").groupBy("producer_key", "hour").agg(F.count("*").alias("records"), F.count("reason").alias("rejected"))
-
-    def search(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("hour")
-        found = shifts(*(rows[c].to_numpy() for c in ("hour", "records", "rejected")), least_score)
-        out = pd.DataFrame(found, columns=["hour", "share_before", "share_after", "score"])
-        return out.assign(producer_key=pd.Series([rows["producer_key"].iloc[0]] * len(out), dtype=object))
-
-    schema = "producer_key string, hour long, share_before double, share_after double, score double"
-    changed_at = F.timestamp_seconds(F.col("hour") * 3600).alias("changed_at")
-    return hours.groupBy("producer_key").applyInPandas(search, schema).select("producer_key", changed_at, "share_before", "share_after", "score")
+    who = F.coalesce(F.concat(F.lit("="), F.col("producer_key")), F.lit(""))
+
+    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in whole_groups(batches, ["who"]):
+            names, *counts = (rows[c].to_numpy() for c in ("who", "hour", "records", "rejected"))
+            edges = [0, *(np.flatnonzero(names[1:] != names[:-1]) + 1), len(rows)]
+            found = [(names[a], *shift) for a, b in zip(edges, edges[1:]) for shift in shifts(*(c[a:b] for c in counts), least_score)]
+            if found:
+                yield pd.DataFrame(found, columns=["who", "hour", "share_before", "share_after", "score"])
+
+    in_order = hours.withColumn("who", who).drop("producer_key").repartition("who").sortWithinPartitions("who", "hour")
+    found = in_order.mapInPandas(search, "who string, hour long, share_before double, share_after double, score double")
+    producer = F.when(F.col("who") != "", F.substring("who", 2, 2**31 - 1)).alias("producer_key")
+    return found.select(producer, F.timestamp_seconds(F.col("hour") * 3600).alias("changed_at"), "share_before", "share_after", "score")
