@@ -33,14 +33,18 @@ def hourly_reach(events: DataFrame) -> DataFrame:
     return known.groupBy(hour, folded(F.col("errorCode")).alias("code")).agg(F.theta_sketch_agg("producer_key", REACH_BITS).alias("reach"))
 
 
-def shared_reach(summaries: DataFrame, span: Column) -> DataFrame:
-    """How many producers sent each code, and each two codes, in every ``span`` of :func:`hourly_reach`.
+def in_spans(summaries: DataFrame, spans: tuple[Column, ...]) -> DataFrame:
+    """Each hour's summary once for every span that it belongs to."""
+    return summaries.withColumn("span", F.explode(F.array(*spans)))
 
-    ``span`` is made from ``hour``; a constant takes all hours together. Codes stand in order;
-    pairs that no producer shares are left out.
+
+def shared_reach(summaries: DataFrame, *spans: Column) -> DataFrame:
+    """How many producers sent each code, and each two codes, in each span of :func:`hourly_reach`.
+
+    ``spans`` are made from ``hour``, of one type; a constant, which may be NULL, takes all hours
+    together. Codes stand in order; pairs that no producer shares are left out.
     """
-    codes = summaries.groupBy(span.alias("span"), "code").agg(F.theta_union_agg("reach", REACH_BITS).alias("reach"))
-    # a constant may be NULL, which no plain join would match
+    codes = in_spans(summaries, spans).groupBy("span", "code").agg(F.theta_union_agg("reach", REACH_BITS).alias("reach"))
     other = codes.select(F.col("span").alias("_span"), F.col("code").alias("other_code"), F.col("reach").alias("_reach"))
     pairs = codes.join(other, F.col("span").eqNullSafe(F.col("_span")) & (F.col("code") <= F.col("other_code")))
     producers = F.theta_sketch_estimate(F.theta_intersection("reach", "_reach"))
@@ -67,8 +71,8 @@ def hourly_delays(records: DataFrame, block_offsets: int = BLOCK_OFFSETS) -> Dat
     return arrived.groupBy(*place, hour).agg(F.count("*").alias("records"), F.kll_sketch_agg_double(delay, DELAY_K).alias("delays"))
 
 
-def delay_quantiles(summaries: DataFrame, span: Column) -> DataFrame:
-    """Median and 99th percentile of the delays per partition in every ``span`` of :func:`hourly_delays`."""
-    merged = summaries.groupBy("topic", "partition", span.alias("span")).agg(F.sum("records").alias("records"), F.kll_merge_agg_double("delays", DELAY_K).alias("delays"))
+def delay_quantiles(summaries: DataFrame, *spans: Column) -> DataFrame:
+    """Median and 99th percentile of the delays per partition in each span of :func:`hourly_delays`."""
+    merged = in_spans(summaries, spans).groupBy("topic", "partition", "span").agg(F.sum("records").alias("records"), F.kll_merge_agg_double("delays", DELAY_K).alias("delays"))
     quantile = lambda q: F.kll_sketch_get_quantile_double("delays", F.lit(q))
     return merged.select("topic", "partition", "span", "records", quantile(0.5).alias("p50"), quantile(0.99).alias("p99"))

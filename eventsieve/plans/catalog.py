@@ -439,16 +439,14 @@ def producer_reach(spark: SparkSession, base_dir: str) -> DataFrame:
     classified, _ = _messages(spark, base_dir, keep_key=True)
     events = classified.where("reason IS NULL").select(F.col("key").alias("producer_key"), "record_time", F.col("event.errorCode").alias("errorCode"))
     summaries = _stored(hourly_reach(events), "producer-reach")
-    days = shared_reach(summaries, F.to_date("hour"))
-    return days.union(shared_reach(summaries, F.lit(None).cast("date"))).withColumnRenamed("span", "event_date")
+    return shared_reach(summaries, F.to_date("hour"), F.lit(None).cast("date")).withColumnRenamed("span", "event_date")
 
 
 def delay_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Median and 99th percentile of how late records arrive per partition, per
     day and overall (``arrival_date`` NULL), to set window and watermark delays."""
     summaries = _stored(hourly_delays(read_records(spark, _records(spark, base_dir))), "delays")
-    days = quantiles_of(summaries, F.to_date("hour"))
-    return days.union(quantiles_of(summaries, F.lit(None).cast("date"))).withColumnRenamed("span", "arrival_date")
+    return quantiles_of(summaries, F.to_date("hour"), F.lit(None).cast("date")).withColumnRenamed("span", "arrival_date")
 
 
 def unclaimed_events(spark: SparkSession, base_dir: str) -> DataFrame:

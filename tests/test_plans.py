@@ -91,3 +91,8 @@ def test_messages_are_parsed_once_for_all_contracts(spark):
 def test_records_meet_only_the_contracts_of_their_day(spark):
     plan = _plan(catalog.verdict_in_force(spark, table_dir("sf0.01")))
     assert "BroadcastHashJoin" in plan and "CartesianProduct" not in plan and "NestedLoop" not in plan
+
+
+def test_codes_are_paired_within_their_span(spark):
+    plan = _plan(catalog.producer_reach(spark, table_dir("sf0.01")))
+    assert "CartesianProduct" not in plan and "NestedLoop" not in plan
