@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventsieve.llm.shared import text_of, written
+from eventsieve.llm.shared import free_name, plainly_named, text_of, written
 
 WORD = r"[^\x20\x09-\x0D]+"
 #: Ranges of keys in each source, as a power of two.
@@ -68,20 +68,25 @@ def mixed(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
     in_last = rows.join(last, rows.source.eqNullSafe(last.last_source) & (rows.range == last.last_range)).groupBy("source", "key").agg(F.sum("size").alias("words"), F.count("*").alias("copies"), F.first("before").alias("before"), F.first("rest").alias("rest"))
     begun = F.col("before") + F.sum("words").over(Window.partitionBy("source").orderBy("key")) - F.col("words")
     cut = in_last.withColumn("before", begun).where("before < rest and before + words >= rest").select(F.col("source").alias("cut_source"), F.col("key").alias("cut_key"), F.floor((F.col("rest") - F.col("before")) / F.col("copies")).alias("cut_words"))
-    plan = written(plan.join(cut, plan.source.eqNullSafe(cut.cut_source), "left").select(F.col("source").alias("_source"), "source_size", "target", "rounds", "cut_key", "cut_words"), "cuts")
+    plan = written(plan.join(cut, plan.source.eqNullSafe(cut.cut_source), "left").select("source", "source_size", "target", "rounds", "cut_key", "cut_words"), "cuts")
 
-    partly = F.when(key < F.col("cut_key"), F.col("size")).when(key == F.col("cut_key"), F.col("cut_words")).otherwise(0)
+    name = free_name(docs, "plan")
+    of = F.col(name)
+    partly = F.when(key < of["cut_key"], F.col("size")).when(key == of["cut_key"], of["cut_words"]).otherwise(0)
     sized = docs.withColumn("size", size_of(text))
-    out = sized.join(plan, source.eqNullSafe(F.col("_source"))).withColumn("taken", (F.col("rounds") * F.col("size") + partly).cast("long"))
-    return out.drop("_source", "rounds", "cut_key", "cut_words")
+    out = sized.join(plan.select(F.struct("*").alias(name)), source.eqNullSafe(of["source"]))
+    added = [of["source_size"].alias("source_size"), of["target"].alias("target"), (of["rounds"] * F.col("size") + partly).cast("long").alias("taken")]
+    return out.select("*", *added).drop(name)
 
 
-def mixed_copies(docs: DataFrame, **how) -> DataFrame:
+def mixed_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", source_column: str = "source", **how) -> DataFrame:
     """Each document as many times as :func:`mixed` takes from it, always whole: one that is
-    taken in part stays whole, which adds less than a document to each source."""
-    taken = mixed(docs, **how)
+    taken in part stays whole, which adds less than a document to each source. All columns
+    of ``docs`` are kept as they are."""
+    plain, columns = plainly_named(docs, id_column, text_column, source_column)
+    taken = mixed(plain, *columns, **how)
     times = F.ceil(F.try_divide("taken", "size")).cast("int")
-    return taken.where("taken > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), times))).select(*(f"`{c}`" for c in docs.columns))
+    return taken.where("taken > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), times))).select(plain.columns).toDF(*docs.columns)
 
 
 def document_mix(spark, sf_dir: str) -> DataFrame:

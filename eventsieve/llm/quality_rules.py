@@ -106,7 +106,9 @@ def judged(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_c
     that this fails in any stratum is ``chance`` at most. A stratum with too few good
     documents to show this gets no cutoffs; with four strata, about 440 are enough. Documents of under 20 words or with over 30%
     of their words in repeated windows fail at once. A missing text has no words; a
-    missing stratum is one of its own; labels without a document don't count.
+    missing stratum counts as the empty one; labels without a document don't count. In
+    strata with fewer than ``AMPLE`` good documents, all of them are tested and the usual
+    level of each rule is its least; else a tenth of them sets these levels.
     """
     stratum = F.coalesce(F.col(f"`{stratum_column}`").cast("string"), F.lit(""))
     counts = measured(docs.select(F.col(f"`{id_column}`").alias("id"), stratum.alias("stratum"), text_of(text_column).alias("text")))

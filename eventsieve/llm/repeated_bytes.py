@@ -61,7 +61,7 @@ def cut_repeated_bytes(docs: DataFrame, id_column: str = "doc_id", text_column:
     among = min(AMONG, window // 3)
     if among < 1 or window - among < 16:
         raise ValueError("the window must have at least 24 bytes")
-    docs = docs.drop("spans", "kept", *KEYS)
+    docs = docs.drop("spans", "kept")
     texts = repeats.with_keys(docs, id_column, text_column)
     marks = shared_suffixes(texts, window, among)
     spans = repeats.repeated_spans(texts, marks, repeats.bytes_of, window, among, among - 1)

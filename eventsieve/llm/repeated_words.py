@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventsieve.llm import repeats
-from eventsieve.llm.shared import erase, text_of, written
+from eventsieve.llm.shared import erase, free_name, text_of, written
 
 
 def difference_cover(period: int) -> tuple[int, ...]:
@@ -47,7 +47,7 @@ def cut_repeated_words(docs: DataFrame, id_column: str = "doc_id", text_column:
     period = min(21, window * 3 // 5)
     cover = np.array(difference_cover(period))
     anchor = window - period + 1
-    docs = docs.drop("n_words", "spans", "kept", *repeats.KEYS)
+    docs = docs.drop("n_words", "spans", "kept")
     texts = repeats.with_keys(docs, id_column, text_column)
 
     def anchors_of(text: str) -> pd.DataFrame | None:
@@ -76,7 +76,8 @@ def cut_repeated_words(docs: DataFrame, id_column: str = "doc_id", text_column:
         return pd.DataFrame(rows, columns=["n_words", "kept"])
 
     out = repeats.with_spans(docs, id_column, text_column, found)
-    return out.withColumn("_cut", kept(text_of(text_column), "spans")).select("*", "_cut.*").drop("_cut")
+    cut = free_name(out, "cut")
+    return out.withColumn(cut, kept(text_of(text_column), "spans")).select("*", f"{cut}.*").drop(cut)
 
 
 def repeated_words(spark, sf_dir: str) -> DataFrame:

@@ -30,7 +30,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventsieve.llm.shared import erase, mix, text_of, written
+from eventsieve.llm.shared import erase, free_name, mix, text_of, written
 
 KEYS = ["key_id", "key_text"]
 
@@ -199,6 +199,8 @@ def cover(runs: list[tuple[int, int]]) -> list[dict[str, int]]:
 def with_spans(docs: DataFrame, id_column: str, text_column: str, spans: DataFrame) -> DataFrame:
     """``docs`` with the column ``spans``, empty where nothing is repeated."""
     text = text_of(text_column)
-    keyed = docs.withColumns({KEYS[0]: F.xxhash64(F.col(f"`{id_column}`").cast("string")), KEYS[1]: F.xxhash64(text)})
+    keys = [free_name(docs, k) for k in KEYS]
+    spans = spans.withColumnsRenamed(dict(zip(KEYS, keys)))
+    keyed = docs.withColumns({keys[0]: F.xxhash64(F.col(f"`{id_column}`").cast("string")), keys[1]: F.xxhash64(text)})
     none = F.array().cast("array<struct<start:int,end:int>>")
-    return keyed.join(spans, KEYS, "left").withColumn("spans", F.coalesce("spans", none)).drop(*KEYS)
+    return keyed.join(spans, keys, "left").withColumn("spans", F.coalesce("spans", none)).drop(*keys)

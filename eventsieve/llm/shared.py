@@ -50,6 +50,13 @@ def free_name(df: DataFrame, name: str) -> str:
     return name
 
 
+def plainly_named(docs: DataFrame, *columns: str) -> tuple[DataFrame, list[str]]:
+    """``docs`` with columns named by their numbers, which no new column's name can clash
+    with, and the new names of ``columns``. ``toDF(*docs.columns)`` gives the names back."""
+    names = {c: f"c{i}" for i, c in enumerate(docs.columns)}
+    return docs.toDF(*names.values()), [names[c] for c in columns]
+
+
 def text_of(column: str) -> Column:
     """The column's text; a missing one counts as empty."""
     return F.coalesce(F.col(f"`{column}`").cast("string"), F.lit(""))

@@ -154,8 +154,8 @@ def repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str
     Lines are compared without white space at their ends; those without any other
     character don't count. Of all lines that are linked, by equality or a Jaccard
     similarity of at least ``threshold``, the first in the document with the least id
-    stays (a missing id counts as the largest). Rows that share an id lose the same lines. Distinct lines are told apart by
-    64-bit hashes.
+    stays. Rows that share an id lose the same lines; rows without an id keep all of theirs.
+    Distinct lines are told apart by 64-bit hashes.
     """
     pieces = F.transform(F.split(text_of(text_column), "\n"), lambda x: F.btrim(x, F.lit(WHITE)))
     rows = docs.select(F.col(f"`{id_column}`").alias("id"), pieces.alias("lines"))
@@ -166,7 +166,7 @@ def repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str
     named = distinct.select("line_id", "first", "copies").join(roots, distinct.line_id == roots.node, "left")
     named = written(named.where("copies > 1 or root is not null").select("line_id", "first", F.coalesce("root", "line_id").alias("root")), "line-components")
     stays = named.groupBy("root").agg(F.min("first").alias("stays"))
-    found = lines.select("id", "no", "line_id").join(named.join(stays, "root").select("line_id", "root", "stays"), "line_id")
+    found = lines.where("id IS NOT NULL").select("id", "no", "line_id").join(named.join(stays, "root").select("line_id", "root", "stays"), "line_id")
     groups = found.repartition("id").groupBy("id", "root", "stays").agg(F.sort_array(F.collect_set("no")).alias("lines"))
     others = F.when(F.col("id").eqNullSafe(F.col("stays")), F.slice("lines", F.lit(2), F.size("lines"))).otherwise(F.col("lines"))
     gone = groups.select("id", others.alias("lines")).groupBy("id").agg(F.sort_array(F.flatten(F.collect_list("lines"))).alias("removed"))
