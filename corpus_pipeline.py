@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventsieve.llm import decontaminate, mixing, quality_model, simhash, token_store
-from eventsieve.llm.shared import text_of, written
+from eventsieve.llm.shared import plainly_named, text_of, written
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -27,8 +27,9 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def clean_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without any passage of a benchmark item."""
-    found = decontaminate.with_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return found.where(F.size("leaks.items") == 0).select(*(f"`{c}`" for c in docs.columns))
+    plain, (text,) = plainly_named(docs, "text")
+    found = decontaminate.with_leaks(plain, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), text)
+    return found.where(F.size("leaks.items") == 0).select(plain.columns).toDF(*docs.columns)
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
