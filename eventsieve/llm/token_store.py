@@ -11,7 +11,6 @@ import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,69 +27,113 @@ from eventsieve.session import fresh_folder
 
 #: A shard is closed when it has so many tokens.
 SHARD_TOKENS = 1_000_000
-#: Words whose tokens an encoder remembers.
-MOST_WORDS = 1_000_000
-#: Words given to the tokenizer, and bytes of text handled, at a time. Both bound memory.
-WORDS_AT_ONCE, BYTES_AT_ONCE = 20_000, 12_000_000
+#: Pieces whose tokens an encoder remembers; beyond them it forgets the less used half.
+MOST_PIECES = 300_000
+#: Bytes given to the tokenizer, and bytes of text handled, at a time. Both bound memory.
+BYTES_TO_TOKENIZE, BYTES_AT_ONCE = 100_000, 4_000_000
+
+
+def slices(edges: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the elements of the ``chosen`` slices stand, in order, and each slice's first
+    place among them, with the end. ``edges`` are the slices' bounds."""
+    sizes = np.diff(edges)[chosen]
+    ends = np.concatenate(([0], np.cumsum(sizes)))
+    return np.repeat((edges[chosen] - ends[:-1]).astype(np.int32), sizes) + np.arange(ends[-1], dtype=np.int32), ends
+
+
+def raw(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A binary array's bytes and its elements' bounds in them."""
+    bounds = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset : texts.offset + len(texts) + 1]
+    return np.frombuffer(texts.buffers()[2] or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
+def cuts(data: np.ndarray) -> np.ndarray:
+    """Before which bytes, the end included, UTF-8 text can be cut without changing its tokens."""
+    white = (data == 32) | ((data >= 9) & (data <= 13))
+    cut = np.zeros(len(data) + 1, bool)
+    cut[1:-1] = white[1:] & ~white[:-1]
+    # no cut after other white space: U+0085 and U+00A0 have the lead byte C2, the rest E1 to E3
+    cut[2:-1] &= ~((data[:-2] == 0xC2) & ((data[1:-1] == 0xA0) | (data[1:-1] == 0x85)))
+    cut[3:-1] &= ~((data[:-3] >= 0xE1) & (data[:-3] <= 0xE3))
+    letter = (data[:-1] | 32) - np.uint8(97) < 26
+    cut[1:-1] |= letter & ((data[1:] == 44) | (data[1:] == 46))
+    return cut
 
 
 class Encoder:
-    """Encodes many texts, each distinct word once.
+    """Encodes many texts, each distinct piece once.
 
     A byte-level BPE tokenizer splits a text before white space that follows another
-    character, and what stands before never changes the tokens after. So texts are cut
-    at those places, and the tokenizer sees each distinct piece once.
+    character, and before a comma or full stop that follows a letter, and what stands
+    before never changes the tokens after. So texts are cut
+    at those places, and the tokenizer sees each distinct piece once. Pieces that can
+    follow each other in a text are tokenized as one, which is much faster than one by
+    one; the tokens' lengths in bytes tell where each piece's tokens end.
     """
 
     def __init__(self, definition: bytes):
         self.tokenizer = Tokenizer.from_buffer(definition)
-        self.words = pa.array([], pa.binary())
-        self.tokens, self.ends = np.zeros(0, np.uint32), np.zeros(1, np.int64)
-
-    def pieces(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        """All texts' pieces in order, and before which piece each text begins."""
-        offsets = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset : texts.offset + len(texts) + 1]
-        data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]]
-        offsets = offsets - offsets[0]
-        white = (data == 32) | ((data >= 9) & (data <= 13))
-        cut = np.zeros(len(data) + 1, bool)
-        cut[1:-1] = white[1:] & ~white[:-1]
-        # no cut after other white space: U+0085 and U+00A0 have the lead byte C2, the rest E1 to E3
-        cut[2:-1] &= ~((data[:-2] == 0xC2) & ((data[1:-1] == 0xA0) | (data[1:-1] == 0x85)))
-        cut[3:-1] &= ~((data[:-3] >= 0xE1) & (data[:-3] <= 0xE3))
-        cut[offsets] = True
-        cut[len(data)] = False
-        starts = np.flatnonzero(cut)
-        edges = np.append(starts, len(data)).astype(np.int32)
-        return pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(edges), pa.py_buffer(np.ascontiguousarray(data))]), np.searchsorted(starts, offsets)
-
-    def learn(self, words: pa.Array) -> None:
-        tokens, sizes = [self.tokens], []
-        for i in range(0, len(words), WORDS_AT_ONCE):
-            part = [w.decode() for w in words[i : i + WORDS_AT_ONCE].to_pylist()]
-            found = [e.ids for e in self.tokenizer.encode_batch_fast(part, add_special_tokens=False)]
-            sizes.append(np.fromiter(map(len, found), np.int64, len(found)))
-            tokens.append(np.fromiter(chain.from_iterable(found), np.uint32, sizes[-1].sum()))
-        self.words = pa.concat_arrays([self.words, words])
-        self.tokens = np.concatenate(tokens)
-        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(np.concatenate(sizes))])
+        added = self.tokenizer.get_added_tokens_decoder()
+        lengths = {i: len(token) for token, i in self.tokenizer.get_vocab().items()}  # one character a byte
+        lengths |= {i: len(token.content.encode()) for i, token in added.items()}
+        self.lengths = np.zeros(max(lengths) + 1, np.int64)
+        self.lengths[list(lengths)] = list(lengths.values())
+        self.known, self.uses = pa.array([], pa.binary()), np.zeros(0, np.int64)
+        self.tokens, self.edges = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+
+    def tokenize(self, texts: list[bytes]) -> np.ndarray:
+        found = self.tokenizer.encode_batch_fast([t.decode() for t in texts], add_special_tokens=False)
+        return np.concatenate([np.array(e.ids, np.uint32) for e in found])
+
+    def learn(self, pieces: pa.Array) -> None:
+        """Adds new pieces and their tokens to those known."""
+        data, bounds = raw(pieces)
+        joins = cuts(data)[bounds]
+        tokens, first = [], 0
+        while first < len(pieces):
+            # as many pieces as fit, or one; those that can't follow their neighbour stand apart
+            last = int(np.searchsorted(bounds, bounds[first] + BYTES_TO_TOKENIZE, "right")) - 1
+            apart = np.flatnonzero(~joins[first + 1 : last]) + first + 1
+            edges = [first, *apart.tolist(), max(last, first + 1)]
+            tokens.append(self.tokenize([data[bounds[a] : bounds[b]].tobytes() for a, b in zip(edges, edges[1:])]))
+            first = edges[-1]
+        every = np.concatenate(tokens)
+        ends = np.concatenate(([0], np.cumsum(self.lengths[every])))
+        edges = np.searchsorted(ends, bounds)
+        if not np.isin(bounds, ends).all():
+            raise ValueError("the tokenizer is not a byte-level one that splits at white space and after words")
+        self.known = pa.concat_arrays([self.known, pieces])
+        self.uses = np.concatenate([self.uses, np.zeros(len(pieces), np.int64)])
+        self.edges = np.concatenate([self.edges, self.edges[-1] + edges[1:]])
+        self.tokens = np.concatenate([self.tokens, every])
+
+    def forget(self) -> None:
+        kept = np.sort(np.argpartition(-self.uses, MOST_PIECES // 2)[: MOST_PIECES // 2])
+        places, edges = slices(self.edges, kept)
+        self.known, self.uses, self.tokens, self.edges = self.known.take(pa.array(kept)), self.uses[kept], self.tokens[places], edges
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All texts' tokens in one array, and where each text's begin, with the end."""
-        pieces, first = self.pieces(texts)
-        if not len(pieces):
+        data, bounds = raw(texts)
+        if not len(data):
             return np.zeros(0, np.uint32), np.zeros(len(texts) + 1, np.int64)
+        cut = cuts(data)
+        cut[bounds] = True
+        edges = np.flatnonzero(cut)
+        pieces = pa.Array.from_buffers(pa.binary(), len(edges) - 1, [None, pa.py_buffer(edges.astype(np.int32)), pa.py_buffer(np.ascontiguousarray(data))])
         coded = pieces.dictionary_encode()
-        if len(self.words) + len(coded.dictionary) > MOST_WORDS:
-            self.words, self.tokens, self.ends = self.words[:0], self.tokens[:0], self.ends[:1]
-        new = coded.dictionary.filter(pc.invert(pc.is_in(coded.dictionary, value_set=self.words)))
-        if len(new):
-            self.learn(new)
-        place = pc.index_in(coded.dictionary, value_set=self.words).to_numpy()[coded.indices.to_numpy()]
-        sizes = (self.ends[1:] - self.ends[:-1])[place]
-        ends = np.concatenate(([0], np.cumsum(sizes)))
-        source = np.repeat((self.ends[place] - ends[:-1]).astype(np.int32), sizes) + np.arange(ends[-1], dtype=np.int32)
-        return self.tokens[source], ends[first]
+        found = pc.index_in(coded.dictionary, value_set=self.known)
+        place = found.fill_null(-1).to_numpy().copy()
+        if found.null_count:
+            place[place < 0] = np.arange(len(self.known), len(self.known) + found.null_count)
+            self.learn(coded.dictionary.filter(found.is_null()))
+        place = place[coded.indices.to_numpy()]
+        places, ends = slices(self.edges, place)
+        tokens = self.tokens[places]
+        self.uses += np.bincount(place, minlength=len(self.uses))
+        if len(self.known) > MOST_PIECES:
+            self.forget()
+        return tokens, ends[np.searchsorted(edges, bounds)]
 
 
 def parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:

@@ -69,16 +69,18 @@ def test_wavelet_matrix(size, most):
     assert matrix.count(most) == 0
 
 
-def test_encoder_like_the_tokenizer():
+def test_encoder_like_the_tokenizer(monkeypatch):
+    monkeypatch.setattr(token_store, "MOST_PIECES", 900)
+    monkeypatch.setattr(token_store, "BYTES_TO_TOKENIZE", 300)
     whole = Tokenizer.from_file(TOKENIZER)
     rng = random.Random(2)
-    parts = ["a", "word", "é", "五", " ", "  ", "\n", "\t", "\r\n", "\x0b", "\x1c", "\x85", " ", " ", "　", " ", "à", "'s", "12", "!?", "<|endoftext|>", "😀", "\0"]
+    parts = ["a", "word", "é", "五", " ", "  ", "\n", "\t", "\r\n", "\x0b", "\x1c", "\x85", " ", " ", "　", " ", "à", "'s", "12", "!?", ".", ",", "it's.", "é.", "<|endoftext|>", "😀", "\0"]
     texts = ["", " ", "  \n x", ""] + ["".join(rng.choice(parts) for _ in range(rng.randint(1, 30))) for _ in range(3000)] + [""]
     import pyarrow as pa
 
     with open(TOKENIZER, "rb") as file:
         encoder = Encoder(file.read())
-    for part in (texts[:7], texts[7:1500], texts[1500:], texts[:50]):
+    for part in (texts[:7], texts[7:1500], texts[1500:], texts[:50], ["x" * 1000 + " y"]):
         tokens, edges = encoder.encode(pa.array(part).cast(pa.binary()))
         for text, a, b in zip(part, edges, edges[1:]):
             assert tokens[a:b].tolist() == whole.encode(text, add_special_tokens=False).ids, repr(text)
