@@ -6,7 +6,8 @@ members, and any contract is then held against these kinds, whether it is the sa
 rows or comes from a join.
 
 The kinds are ``string``, ``boolean``, ``integer`` (written without fraction or exponent),
-``overflow`` (such an integer outside 64 bits), ``number`` (any other) and ``other``.
+``overflow`` (such an integer outside 64 bits), ``number`` (any other), ``null``, ``object``
+and ``array``.
 """
 
 from __future__ import annotations
@@ -38,7 +39,7 @@ def with_kinds(df: DataFrame, value_col: str = "value") -> DataFrame:
     def kind(name: Column, t: Column) -> Column:
         written = F.try_element_at(F.filter("_kd_texts", lambda e: e["key"] == name), F.lit(-1))["value"]
         number = F.when(written.rlike(INTEGER_TOKEN), "overflow").otherwise("number")
-        return F.when(t == "STRING", "string").when(t == "BIGINT", "integer").when(t == "BOOLEAN", "boolean").when(other_number(t), number).otherwise("other")
+        return F.when(t == "STRING", "string").when(t == "BIGINT", "integer").when(t == "BOOLEAN", "boolean").when(other_number(t), number).when(t == "VOID", "null").when(t.startswith("OBJECT"), "object").otherwise("array")
 
     parsed = parsed.withColumn("kinds", F.transform_values("_kd_types", kind))
     return fence(parsed.drop("_kd_wrapped", "_kd_doc", "_kd_types", "_kd_texts"))

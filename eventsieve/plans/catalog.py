@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from eventsieve.functions.contract import analyse_documents, load_contract
 from eventsieve.functions.plan_fence import fence
+from eventsieve.operators.drafts import contract_drafts as drafts_of
 from eventsieve.operators.launch import check_launches, parse_launch
 from eventsieve.operators.monitoring import (
     code_spellings as spellings_of,
@@ -23,6 +24,8 @@ from eventsieve.operators.monitoring import (
     resent_messages as resends_of,
 )
 from eventsieve.operators.offsets import partition_offsets
+from eventsieve.operators.repair import repaired_dead_letters
+from eventsieve.operators.replays import repeated_deliveries as deliveries_of, replayed_stretches
 from eventsieve.operators.reports import (
     dead_letters_by_producer as producer_report,
     invalid_utf8,
@@ -361,6 +364,39 @@ def verdict_in_force(spark: SparkSession, base_dir: str) -> DataFrame:
     return judged.select("topic", "partition", "offset", "schema_id", "reason")
 
 
+def dead_letter_repair(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Dead letters of the input topic whose meaning is beyond doubt, mended.
+
+    The repaired events are written without key to a new folder in the shape of a topic
+    dump, which the routing job reads as its input. Returns what the folder holds, with why
+    each message had been rejected.
+    """
+    classified, contract = _messages(spark, base_dir)
+    repaired = repaired_dead_letters(classified, contract).dropDuplicates(PROVENANCE)
+    records = repaired.select(
+        F.lit(None).cast("binary").alias("key"), F.encode("value", "UTF-8").alias("value"), *PROVENANCE,
+        F.col("record_time").alias("timestamp"), F.lit(0).alias("timestampType"), "reason",
+    )
+    return _stored(records, "repaired").select(*PROVENANCE, "reason", F.col("value").cast("string").alias("value"))
+
+
+def contract_drafts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A contract for each shape of message in any topic, to bring new topics and
+    producers under validation."""
+    return drafts_of(decode(spread(read_records(spark, _records(spark, base_dir)))))
+
+
+def repeated_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Messages that an accepted job start publishes more than once, because its commits
+    went back to an older offset, so that consumers can drop the copies."""
+    records = _records(spark, base_dir)
+    launches = spark.read.parquet(table_path(base_dir, "job_launches"))
+    accepted = check_launches(launches).where("accepted").select("run_id", F.col("input_topic").alias("topic"))
+    commits = spark.read.parquet(table_path(base_dir, "committed_offsets")).join(accepted, ["run_id", "topic"])
+    stretches = _stored(replayed_stretches(commits), "replays")
+    return deliveries_of(run_many_launches(spark, records, launches, replays=stretches), stretches)
+
+
 def event_archive(spark: SparkSession, base_dir: str) -> DataFrame:
     """The input topic landed as a dated archive, with rejected records in
     quarantine; returns what both hold after the load."""
@@ -596,7 +632,8 @@ __all__ = [
     "dead_letters_by_producer", "dead_letter_sample", "invalid_utf8_records", "error_routing_stream",
     "replay_from_earliest", "route_counts_stream", "tap_stream", "read_sinks", "consumer_lag",
     "code_spellings", "late_records", "resent_messages", "event_archive", "error_groups",
-    "error_incidents", "unclaimed_events", "verdict_in_force",
+    "error_incidents", "unclaimed_events", "verdict_in_force", "dead_letter_repair",
+    "contract_drafts", "repeated_deliveries",
     "recovered_dead_letters", "code_cascades", "reject_rate_shifts",
     "message_templates", "producer_reach", "delay_quantiles", "live_distinct_events",
 ]

@@ -20,6 +20,7 @@ from eventsieve.functions.casefold import folded
 from eventsieve.functions.contract import ERROR_EVENT_SCHEMA, Contract, load_contract
 from eventsieve.operators.launch import LaunchOptions, check_launches
 from eventsieve.operators.offsets import from_resume_points, offsets_to_commit, resume_points
+from eventsieve.operators.replays import in_stretches
 from eventsieve.operators.route import event_json, route_to_sinks
 from eventsieve.operators.validate import classify
 from eventsieve.session import prepare_session, state_root
@@ -164,9 +165,13 @@ def run_many_launches(
     dump_path: str,
     launches: DataFrame,
     contract_document: str = ERROR_EVENT_SCHEMA,
+    replays: DataFrame | None = None,
 ) -> DataFrame:
     """Serve every accepted launch in one pass over its input topics.
 
+    With ``replays`` (see :mod:`eventsieve.operators.replays`), only records in
+    blocks that a run reads again are served.
+
     Each record is decoded and validated once. Every accepted launch becomes
     two join rows: (input topic, 'failure', '') for its dead letters and
     (input topic, 'output', folded code) for its matches. Each record gets
@@ -198,7 +203,10 @@ def run_many_launches(
     if launch_keys.count() <= MAX_BROADCAST_LAUNCHES:
         launch_keys = F.broadcast(launch_keys)
 
-    classified = classified_messages(read_topics(spark, dump_path, topics), contract)
+    records = read_topics(spark, dump_path, topics)
+    if replays is not None:
+        records = in_stretches(records, replays)
+    classified = classified_messages(records, contract)
     failed = F.col("reason").isNotNull()
     keyed = classified.select(
         "topic",
