@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from eventsieve.functions.casefold import folded
 from eventsieve.operators.triage import known_time
+from eventsieve.session import fresh_folder
 
 SECOND = 1_000_000  # microseconds
 MINUTE = 60 * SECOND
@@ -87,6 +88,7 @@ def count_followers(rows: pd.DataFrame, before: Counter) -> tuple[list[tuple], C
     upto = np.where(old == 2, here, np.maximum.accumulate(np.where(new_pos, here, 0)))
     code, names = pd.factorize(rows["code"])
     signed = events * np.where(who == "", 1, -1)
+    names = names.tolist()
     number = {name: i for i, name in enumerate(names)}
     found, after = [], Counter()
     for name in before.keys() | number.keys():
@@ -105,21 +107,27 @@ def followers(places: DataFrame) -> DataFrame:
     """Counts pairs of events by code in rows of ``tile``s, without listing the pairs.
 
     Rows have ``who``, ``tile``, ``pos``, ``old``, ``code`` and ``n``, the number of events.
-    An event is paired with those of its tile at lower positions. An ``old`` row stands for
-    events before the tile and is paired with the tile's events at lower positions, or with
-    ``old`` 2 at its own position as well. All positions of a tile pass one task in order,
+    An event is paired with those of its tile at lower positions. A row with ``old`` 2 stands for
+    events before the tile and is paired with the tile's events at its own position as well. All positions of a tile pass one task in order,
     which keeps only a count per code. Pairs of one producer, ``who``, are taken off.
     """
-    tile = ["who", "tile"]
+    tile = ["tile", "who"]  # tiles first, as numbers are quick to sort
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        before, last = Counter(), None
+        before, last, pairs = Counter(), None, Counter()
         for rows in whole_groups(batches, [*tile, "pos"]):
             goes_on = last == tuple(rows[tile].iloc[0])
             found, before = count_followers(rows, before if goes_on else Counter())
             last = tuple(rows[tile].iloc[-1])
-            if found:
-                yield pd.DataFrame(found, columns=["code", "next_code", "pairs"])
+            for code, next_code, n in found:
+                pairs[code, next_code] += int(n)
+            if len(pairs) > 100_000:
+                yield as_rows(pairs)
+                pairs.clear()
+        yield as_rows(pairs)
+
+    def as_rows(pairs: Counter) -> pd.DataFrame:
+        return pd.DataFrame([(*codes, n) for codes, n in pairs.items()], columns=["code", "next_code", "pairs"])
 
     in_order = places.repartition(*tile).sortWithinPartitions(*tile, "pos", "old")
     counted = in_order.mapInPandas(run, "code string, next_code string, pairs long")
@@ -135,25 +143,22 @@ def code_cascades(events: DataFrame) -> DataFrame:
     to 60 seconds, of another producer; ``possible`` counts them whatever their times;
     ``lift`` is their ratio over that of all codes together.
 
-    Pairs are counted, never listed. Those in one second are counted there, to the
-    microsecond, as are those exactly a minute apart but for a part of a second; all others
-    by their seconds within a minute. Both counts are taken over all events and then, to be
-    taken off, over each producer's own.
+    Pairs are counted, never listed: an event is met by those before it in its own minute,
+    and by later ones in the next. They are counted over all events and then, to be taken
+    off, over each producer's own. Events are read once; their counts go to a folder of their own.
     """
     timed = events.select("producer_key", folded(F.col("errorCode")).alias("code"), F.unix_micros(known_time("record_time")).alias("at"))
     counts = timed.where("producer_key IS NOT NULL AND at IS NOT NULL").groupBy("producer_key", "code", "at").agg(F.count("*").alias("n"))
+    folder = fresh_folder(events.sparkSession, "event-counts")
+    counts.write.parquet(folder)
+    counts = events.sparkSession.read.schema(counts.schema).parquet(folder)
 
-    second, micro, minute = units("at", SECOND), F.pmod("at", F.lit(SECOND)), units("at", MINUTE)
-    # even tiles are minutes of seconds, odd ones seconds of microseconds
-    row = lambda tile, pos, old: F.struct(tile.cast("long").alias("tile"), pos.cast("long").alias("pos"), F.lit(old).alias("old"))
-    of_minute = F.pmod(second, F.lit(60))
-    rows = F.array(
-        row(minute * 2, of_minute, 0), row(minute * 2 + 2, of_minute, 1),
-        row(second * 2 + 1, micro, 0), row(second * 2 + 121, micro, 2),
-    )
+    minute = units("at", MINUTE)
+    row = lambda tile, pos, old: F.struct(tile.alias("tile"), pos.alias("pos"), F.lit(old).alias("old"))
+    rows = F.array(row(minute, F.col("at"), 0), row(minute + 1, F.col("at") + MINUTE, 2))
     who = F.array(F.lit(""), F.concat(F.lit("="), F.col("producer_key"))).alias("who")
     places = counts.select(who, "code", "n", rows.alias("rows")).select(F.explode("who").alias("who"), "code", "n", "rows").select("who", "code", "n", F.inline("rows"))
-    pairs = followers(places.groupBy("who", "tile", "pos", "old", "code").agg(F.sum("n").alias("n")))
+    pairs = followers(places)
 
     sizes = counts.groupBy("producer_key", "code").agg(F.sum("n").alias("n"))
     totals = sizes.groupBy("code").agg(F.sum("n").alias("total"))

@@ -10,6 +10,7 @@ import pytest
 
 import rules_model as model
 from conftest import table_dir
+from eventsieve.operators import outages
 from eventsieve.operators.outages import code_cascades, reject_rate_shifts, shifts
 from eventsieve.plans import catalog
 
@@ -134,3 +135,14 @@ def test_false_alarms():
     rng = np.random.default_rng(1)
     alarms = sum(bool([*shifts(np.arange(168), np.full(168, 50), rng.binomial(50, 0.1, 168), 12.0)]) for _ in range(2000))
     assert alarms / 2000 < 0.04, alarms
+
+
+def test_cascades_place_an_event_in_two_minutes_only(spark, monkeypatch):
+    placed, followers = [], outages.followers
+    monkeypatch.setattr(outages, "followers", lambda places: placed.append(places.count()) or followers(places))
+    at = datetime.datetime(2026, 3, 1, 12, tzinfo=datetime.timezone.utc)
+    events = [(f"p{i % 3}", at + datetime.timedelta(seconds=20 * i), f"E{i % 2}") for i in range(30)]
+    got = code_cascades(spark.createDataFrame(events, "producer_key string, record_time timestamp, errorCode string")).collect()
+    # each event is followed by others 20 and 40 seconds later; the one after a minute is its producer's own
+    assert {(r.code, r.next_code): r.pairs for r in got} == {("e0", "e1"): 15, ("e1", "e0"): 14, ("e0", "e0"): 14, ("e1", "e1"): 14}
+    assert placed == [4 * 30]  # once among all events and once among the producer's own
