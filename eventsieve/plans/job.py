@@ -24,7 +24,7 @@ from eventsieve.operators.replays import in_stretches
 from eventsieve.operators.route import event_json, route_to_sinks
 from eventsieve.operators.validate import classify
 from eventsieve.session import prepare_session, state_root
-from eventsieve.sources.sinks import read_appended
+from eventsieve.sources.sinks import in_parts, read_appended
 from eventsieve.sources.topic import decode_records, read_topic, read_topics, spread
 
 # Columns of every routed row.
@@ -148,7 +148,7 @@ def resume_and_commit(
     starts = resume_points(commits, run_id, options.input_topic).checkpoint(eager=True)
     records = from_resume_points(read_topic(spark, dump_path, options.input_topic), starts)
     routed = route_job(records, options, contract)
-    routed.write.mode("append").partitionBy("sink_topic").parquet(sinks_path)
+    in_parts(routed).write.mode("append").partitionBy("sink_topic").parquet(sinks_path)
     new_commits = offsets_to_commit(records, run_id).checkpoint(eager=True)
     new_commits.write.mode("append").parquet(commits_path)
     return new_commits

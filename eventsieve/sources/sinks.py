@@ -31,13 +31,22 @@ def write_kafka(df: DataFrame, servers: str = DEFAULT_SERVERS) -> None:
     df.write.format("kafka").option("kafka.bootstrap.servers", servers).save()
 
 
+def in_parts(df: DataFrame) -> DataFrame:
+    """Routed rows dealt into parts of a limited size.
+
+    A task sorts its rows before it writes them to several folders. Dealt this way, what it
+    sorts doesn't grow with the topic, nor with the number of jobs that take each record.
+    """
+    return df.hint("rebalance", *df.columns)
+
+
 def write_topic_folders(df: DataFrame, root: str) -> None:
     """Write routed rows under ``root``, one folder per target topic.
 
     The folder must not exist yet; nothing already there is replaced. Rows keep their
     topic in ``topic_name`` as well, since a folder can't tell an empty name from none.
     """
-    named = df.withColumn("topic_name", F.col("sink_topic"))
+    named = in_parts(df).withColumn("topic_name", F.col("sink_topic"))
     named.write.mode("errorifexists").partitionBy("sink_topic").parquet(root)
 
 

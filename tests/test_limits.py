@@ -43,6 +43,18 @@ def test_publish_writes_one_folder_per_topic(spark, tmp_path):
     assert {p.name for p in (tmp_path / "sinks").iterdir() if p.is_dir()} >= {"sink_topic=a", "sink_topic=b"}
 
 
+def test_publish_sorts_parts_of_a_limited_size(spark, tmp_path):
+    size, before = "spark.sql.adaptive.advisoryPartitionSizeInBytes", "64MB"
+    routed = spark.range(0, 100_000, 1, 1).select(F.concat(F.lit("t"), F.col("id") % 3).alias("sink_topic"), F.sha2(F.col("id").cast("string"), 256).alias("value"))
+    try:
+        spark.conf.set(size, "1MB")
+        held = publish(routed, str(tmp_path / "sinks"))
+    finally:
+        spark.conf.set(size, before)
+    assert held.count() == 100_000
+    assert len(list((tmp_path / "sinks" / "sink_topic=t1").glob("*.parquet"))) > 3
+
+
 def test_routes_by_window_sum_to_the_routes(spark):
     by_window = catalog.route_counts_by_window(spark, table_dir("sf0.01"))
     summed = {r.route: r.n for r in by_window.groupBy("route").agg(F.sum("records").alias("n")).collect()}
