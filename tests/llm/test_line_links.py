@@ -4,7 +4,8 @@ import random
 
 import numpy as np
 
-from eventsieve.llm.similar_lines import links_within, shingles
+from eventsieve.llm import similar_lines
+from eventsieve.llm.similar_lines import bands_of, links_within, shingles
 
 
 def groups(n, links):
@@ -14,7 +15,7 @@ def groups(n, links):
     return [group.index(g) for g in group]
 
 
-def test_links_connect_what_all_pairs_connect():
+def test_links_connect_what_all_pairs_connect(monkeypatch):
     rng = random.Random(1)
     for _ in range(60):
         base = ["".join(rng.choices("abcde ", k=rng.choice([3, 9, 10, 11, 15, 40, 120]))) for _ in range(5)]
@@ -27,4 +28,13 @@ def test_links_connect_what_all_pairs_connect():
         hashed, starts = shingles(lines)
         sets = [set(x.tolist()) for x in np.split(hashed, starts[1:])]
         pairs = [(i, j) for i in range(40) for j in range(i) if len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j])]
-        assert groups(40, links_within(lines, 0.8)) == groups(40, pairs)
+        for table in (0, similar_lines.TABLE):  # both ways to search
+            monkeypatch.setattr(similar_lines, "TABLE", table)
+            assert groups(40, links_within(lines, 0.8)) == groups(40, pairs)
+
+
+def test_unlike_lines_of_the_same_words_share_no_bucket():
+    rng = random.Random(1)
+    words = ["".join(rng.choices("abcdefghijklmnop", k=rng.randint(2, 4))) for _ in range(60)]
+    buckets = bands_of([" ".join(rng.choices(words, k=60)) for _ in range(500)])
+    assert len(np.unique(buckets)) == buckets.size
